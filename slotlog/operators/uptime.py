@@ -96,7 +96,7 @@ def daily_idle_grid(idle: DataFrame, uptime: DataFrame) -> DataFrame:
     dates = idle.select("client_id", "log_date").distinct()
     grid = slots.join(dates, "client_id")
     values = idle.select(
-        "client_id",
+        F.col("client_id").alias("_c"),
         F.col("log_date").alias("_d"),
         F.col("folding_slot").alias("_s"),
         "daily_processing_time",
@@ -104,11 +104,11 @@ def daily_idle_grid(idle: DataFrame, uptime: DataFrame) -> DataFrame:
     )
     matched = grid.join(
         values,
-        (grid.client_id == values.client_id)
-        & grid.log_date.eqNullSafe(values._d)
-        & (grid.folding_slot == values._s),
+        (F.col("client_id") == F.col("_c"))
+        & F.col("log_date").eqNullSafe(F.col("_d"))
+        & (F.col("folding_slot") == F.col("_s")),
         "left",
-    ).drop(values.client_id)
+    ).drop("_c", "_d", "_s")
     return matched.join(_daily_log_hours(uptime), ["client_id", "log_date"], "left").select(
         "client_id",
         "log_date",
