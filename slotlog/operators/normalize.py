@@ -38,17 +38,17 @@ def parse_time_and_text(raw: DataFrame) -> DataFrame:
     ).withColumn("raw_timestamp", raw_timestamp("log_date", "log_time"))
 
 
-def _chunked_unique(raw: DataFrame, chunk_lines: int) -> DataFrame:
-    """Raw rows with a chunk index, hash-partitioned by (client, file, chunk), copies removed."""
+def _chunked_unique(raw: DataFrame, chunk_lines: int, file_key: list[str]) -> DataFrame:
+    """Raw rows with a chunk index, hash-partitioned by (file key, chunk), copies removed."""
     chunk = F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long")
     return (
         raw.withColumn("_chunk", chunk)
-        .repartition(*FILE_KEY, "_chunk")
-        .dropDuplicates([*FILE_KEY, "_chunk", "line_no"])
+        .repartition(*file_key, "_chunk")
+        .dropDuplicates([*file_key, "_chunk", "line_no"])
     )
 
 
-def recover_dates(parsed: DataFrame) -> DataFrame:
+def recover_dates(parsed: DataFrame, file_key: list[str] = FILE_KEY) -> DataFrame:
     """Add ``lagged_time_diff`` and ``is_date_rollover``; roll ``log_timestamp`` and ``log_date``.
 
     ``parsed`` must carry ``_chunk`` and ``raw_timestamp``. Per file in line order,
@@ -57,7 +57,7 @@ def recover_dates(parsed: DataFrame) -> DataFrame:
     including the row. Silences of 24 hours or more cannot be detected.
     """
     raw_ts = F.col("raw_timestamp")
-    in_chunk = Window.partitionBy(*FILE_KEY, "_chunk").orderBy("line_no")
+    in_chunk = Window.partitionBy(*file_key, "_chunk").orderBy("line_no")
     earlier = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -68,14 +68,14 @@ def recover_dates(parsed: DataFrame) -> DataFrame:
     ).withColumn("_roll_in", F.sum("_step_in").over(so_far))
 
     valid_line = F.when(raw_ts.isNotNull(), F.col("line_no"))
-    chunks = scanned.groupBy(*FILE_KEY, "_chunk").agg(
+    chunks = scanned.groupBy(*file_key, "_chunk").agg(
         F.min(valid_line).alias("_first_line"),
         F.min_by(raw_ts, valid_line).alias("_first_ts"),
         F.max_by(raw_ts, valid_line).alias("_last_ts"),
         F.sum("_step_in").alias("_steps"),
     )
     earlier_chunks = (
-        Window.partitionBy(*FILE_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*file_key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     )
     chunks = chunks.withColumn(
         "_carry_ts", F.last("_last_ts", ignorenulls=True).over(earlier_chunks)
@@ -85,9 +85,9 @@ def recover_dates(parsed: DataFrame) -> DataFrame:
     chunks = chunks.withColumn(
         "_offset",
         F.coalesce(F.sum(F.col("_steps") + F.col("_boundary")).over(earlier_chunks), F.lit(0)),
-    ).select(*FILE_KEY, "_chunk", "_first_line", "_carry_ts", "_boundary", "_offset")
+    ).select(*file_key, "_chunk", "_first_line", "_carry_ts", "_boundary", "_offset")
 
-    joined = scanned.join(chunks, [*FILE_KEY, "_chunk"], "left")
+    joined = scanned.join(chunks, [*file_key, "_chunk"], "left")
     prev = F.coalesce(F.col("_prev_in"), F.col("_carry_ts"))
     boundary_seen = F.when(F.col("line_no") >= F.col("_first_line"), F.col("_boundary")).otherwise(0)
     rollovers = (
@@ -98,7 +98,10 @@ def recover_dates(parsed: DataFrame) -> DataFrame:
         .withColumn("is_date_rollover", rollovers)
         .withColumn("log_timestamp", F.timestamp_add("DAY", F.col("is_date_rollover"), raw_ts))
         .withColumn("log_date", F.date_add("log_date", F.col("is_date_rollover")))
-        .drop("_prev_in", "_step_in", "_roll_in", "_first_line", "_carry_ts", "_boundary", "_offset")
+        .drop(
+            "_prev_in", "_step_in", "_roll_in", "_first_line", "_carry_ts", "_boundary", "_offset",
+            "_chunk",
+        )
     )
 
 
@@ -107,15 +110,21 @@ def tokenise(df: DataFrame) -> DataFrame:
     return df.select("*", *token_columns("message"))
 
 
-def clean_lines(raw: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def clean_lines(
+    raw: DataFrame,
+    chunk_lines: int = DEFAULT_CHUNK_LINES,
+    extra_key: tuple[str, ...] = (),
+) -> DataFrame:
     """The clean-line table from raw rows ``(client_id, log_file_name, line_no, message, log_date)``.
 
     ``raw`` holds kept lines (no empty lines or banners); copies of a line, as from a file
-    delivered twice, count once. Rows keep their own line numbers.
+    delivered twice, count once. Rows keep their own line numbers. ``extra_key`` names further
+    columns that identify a file (such as the capture time of a live log); they are kept.
     """
-    unique = _chunked_unique(raw, chunk_lines)
-    dated = recover_dates(parse_time_and_text(unique))
-    return tokenise(dated).select(*CLEAN_COLUMNS)
+    file_key = [*FILE_KEY, *extra_key]
+    unique = _chunked_unique(raw, chunk_lines, file_key)
+    dated = recover_dates(parse_time_and_text(unique), file_key)
+    return tokenise(dated).select(*CLEAN_COLUMNS, *extra_key)
 
 
 def parsed_lines(raw: DataFrame) -> DataFrame:
@@ -125,7 +134,7 @@ def parsed_lines(raw: DataFrame) -> DataFrame:
 
 def rollover_columns(raw: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Per kept line: the rollover count and the corrected date and timestamp."""
-    unique = _chunked_unique(raw, chunk_lines)
+    unique = _chunked_unique(raw, chunk_lines, FILE_KEY)
     return recover_dates(parse_time_and_text(unique)).select(
         "client_id",
         "log_file_name",
