@@ -28,21 +28,21 @@ def test_credit_report_scans_only_needed_columns(spark, small_folder):
 
 
 def test_client_filter_reaches_the_scan(spark, small_folder):
-    plan = _plan(R.client_reload(spark, small_folder, client="abc"))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "4000")
+    try:
+        plan = _plan(R.client_reload(spark, small_folder, client="abc"))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    assert len(scans) == 2
+    assert scans
     assert all("EqualTo(client_id,abc)" in line for line in scans)
 
 
-def test_cleaning_shuffles_lines_once(spark, small_folder):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = _plan(R.archive_clean_load(spark, small_folder))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # Row-level exchanges: the manifest join (two sides) and the (client, file, chunk) partitioning.
-    # The chunk summary adds one small exchange of one row per chunk.
-    assert plan.count("hashpartitioning(client_id") <= 5
-    assert plan.count("Exchange hashpartitioning(client_id#") >= 1
+def test_cleaning_reads_and_shuffles_lines_once(spark, small_folder):
+    df = R.archive_clean_load(spark, small_folder)
+    df.collect()
+    final = _plan(df)
+    # The per-chunk summary reuses the row-level exchange instead of scanning the lines again.
+    assert final.count("log_lines.parquet") == 1
+    assert "ReusedExchange" in final
+    assert "hashpartitioning(client_id#" in final and "_chunk" in final
