@@ -41,7 +41,7 @@ def test_client_filter_reaches_the_scan(spark, small_folder):
 def test_cleaning_reads_and_shuffles_lines_once(spark, small_folder):
     df = R.archive_clean_load(spark, small_folder)
     df.collect()
-    final = _plan(df)
+    final = _plan(df).split("== Initial Plan ==")[0]
     # The per-chunk summary reuses the row-level exchange instead of scanning the lines again.
     assert final.count("log_lines.parquet") == 1
     assert "ReusedExchange" in final
