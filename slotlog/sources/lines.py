@@ -25,24 +25,19 @@ def line_scan(log_lines: DataFrame) -> DataFrame:
 
 
 def manifest(log_files: DataFrame) -> DataFrame:
-    """One row per listed file with the time its first copy was received."""
+    """One row per listed file: the time its first copy was received and the date in its name."""
     return log_files.groupBy("client_id", "log_file_name").agg(
         F.min("received_at").alias("first_received_at")
-    )
+    ).withColumn("log_date", file_date("log_file_name"))
 
 
 def listed_lines(log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
     """Kept lines of files listed in the manifest, dated by file name; copies not yet removed.
 
-    The manifest side is one row per file; Spark broadcasts it when its measured size allows and
-    shuffles both sides otherwise.
+    The file's date is parsed once per file on the manifest side, which is one row per file;
+    Spark broadcasts it when its measured size allows and shuffles both sides otherwise.
     """
-    listed = manifest(log_files)
-    return (
-        kept(log_lines)
-        .join(listed, ["client_id", "log_file_name"], "inner")
-        .withColumn("log_date", file_date("log_file_name"))
-    )
+    return kept(log_lines).join(manifest(log_files), ["client_id", "log_file_name"], "inner")
 
 
 def manifest_scan(log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
