@@ -77,6 +77,35 @@ def late_deliveries(log_files: DataFrame, bucket_seconds: int = 7 * SECONDS_PER_
     )
 
 
+# A banner line such as "*** Log Started 2024-03-05T10:00:00Z ***" carries the UTC start time.
+BANNER_MARK = " Log Started"
+BANNER_TIME_PATTERN = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}"
+
+
+def file_clock_offsets(log_lines: DataFrame, log_files: DataFrame) -> DataFrame:
+    """Per listed file with a banner: the start time in its name, the UTC start time in its first
+    ``Log Started`` banner, and the difference in minutes.
+
+    Lines of an archived file are dated by its name, so a file named in local time carries the
+    local date; a non-zero offset shows which clients do that and by how much. The banner is the
+    lowest-numbered line containing the mark, found with a grouped ``min_by`` per file.
+    """
+    banners = log_lines.filter(F.col("message").contains(BANNER_MARK)).groupBy(*FILE_KEY).agg(
+        F.min_by(F.regexp_substr("message", F.lit(BANNER_TIME_PATTERN)), F.col("line_no")).alias("_b")
+    )
+    banner_time = F.regexp_replace("_b", "T", " ").try_cast("timestamp_ntz")
+    listed = log_files.select(*FILE_KEY).distinct()
+    return (
+        listed.join(banners, FILE_KEY, "inner")
+        .select(
+            *FILE_KEY,
+            _name_time(F.col("log_file_name")).alias("name_time"),
+            banner_time.alias("banner_time"),
+        )
+        .withColumn("offset_minutes", F.timestamp_diff("MINUTE", F.col("banner_time"), F.col("name_time")))
+    )
+
+
 def manifest_reconciliation(log_files: DataFrame, log_lines: DataFrame) -> DataFrame:
     """Listed files without lines ('no_lines') and files with lines but not listed ('not_listed')."""
     listed = log_files.select(*FILE_KEY).distinct()

@@ -854,3 +854,17 @@ SELECT client_id, log_file_name, line_no, message, log_date, log_time, log_times
 FROM clean WHERE client_id = (SELECT client_id FROM newest_client)
 """
 )
+
+FILE_CLOCK_OFFSETS = r"""
+WITH banners AS (
+    SELECT client_id, log_file_name,
+        arg_min(NULLIF(regexp_extract(message, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}'), ''), line_no) AS b
+    FROM log_lines WHERE contains(message, ' Log Started') GROUP BY ALL
+), listed AS (SELECT DISTINCT client_id, log_file_name FROM log_files)
+SELECT l.client_id, l.log_file_name,
+    try_strptime(regexp_extract(l.log_file_name, '^log-(\d{8}-\d{6})', 1), '%Y%m%d-%H%M%S') AS name_time,
+    TRY_CAST(replace(b.b, 'T', ' ') AS TIMESTAMP) AS banner_time,
+    date_diff('minute', TRY_CAST(replace(b.b, 'T', ' ') AS TIMESTAMP),
+        try_strptime(regexp_extract(l.log_file_name, '^log-(\d{8}-\d{6})', 1), '%Y%m%d-%H%M%S')) AS offset_minutes
+FROM listed AS l JOIN banners AS b ON l.client_id = b.client_id AND l.log_file_name = b.log_file_name
+"""

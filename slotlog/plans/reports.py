@@ -403,6 +403,12 @@ def overlapping_files(spark: SparkSession, folder: str) -> DataFrame:
     return audit.overlapping_files(file_quality_audit(spark, folder))
 
 
+def file_clock_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Start time in each listed file's name against its banner's UTC start time."""
+    t = FleetLogs(spark, folder).tables
+    return audit.file_clock_offsets(t.log_lines, t.log_files)
+
+
 def diagnostics_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Warning and error lines per client, date and level."""
     return audit.diagnostics_daily_counts(FleetLogs(spark, folder).diagnostics)

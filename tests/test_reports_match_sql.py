@@ -65,6 +65,7 @@ REPORT_SQL = {
     "slot_status_report": S.SLOT_STATUS_LIVE_AND_ARCHIVE,
     "connection_enrichment": S.CONNECTIONS_WITH_PROVIDER,
     "server_provider_report": S.PROVIDER_COUNTS,
+    "file_clock_offsets": S.FILE_CLOCK_OFFSETS,
 }
 
 
@@ -75,7 +76,7 @@ def test_report_matches_sql_on_dirty_tables(spark, odd_folder, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["archive_clean_load", "daily_credit_report", "slot_status_report", "step_durations"]
+    "name", ["archive_clean_load", "daily_credit_report", "slot_status_report", "step_durations", "file_clock_offsets"]
 )
 def test_report_matches_sql_on_sample_tables(spark, small_folder, name):
     df = getattr(R, name)(spark, small_folder)
