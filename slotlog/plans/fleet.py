@@ -6,11 +6,20 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import types as T
+
 from slotlog.operators import events, hardware, normalize, runs, status, uptime
+from slotlog.schemas import CLEAN, CLEAN_COLUMNS
 from slotlog.sources import lines, live
 from slotlog.sources.tables import LogTables
 
 
+# Column layout of a stored clean table: the partition column comes last.
+STORED_CLEAN = T.StructType(
+    [f for f in CLEAN.fields if f.name != "client_id"] + [T.StructField("client_id", T.StringType())]
+)
+
+
 class FleetLogs:
     """Clean lines and event tables of one collection of client logs.
 
@@ -25,11 +34,15 @@ class FleetLogs:
         folder: str,
         chunk_lines: int = normalize.DEFAULT_CHUNK_LINES,
         step_limit: int = runs.DEFAULT_STEP_LIMIT,
+        clean_table: str | None = None,
     ):
+        """``clean_table`` names a clean table written by the archive load (partitioned by
+        client); when given, reports start from it instead of cleaning the raw lines again."""
         self.spark = spark
         self.tables = LogTables(spark, folder)
         self.chunk_lines = chunk_lines
         self.step_limit = step_limit
+        self.clean_table = clean_table
 
     # Archived lines -------------------------------------------------------------------------
     @cached_property
@@ -40,6 +53,8 @@ class FleetLogs:
     @cached_property
     def clean(self) -> DataFrame:
         """The clean-line table of all archived, manifest-listed files."""
+        if self.clean_table is not None:
+            return read_clean_table(self.spark, self.clean_table)
         return normalize.clean_lines(self.listed_raw, self.chunk_lines)
 
     @cached_property
@@ -96,6 +111,11 @@ class FleetLogs:
         return self.clean.unionByName(self.live_clean)
 
 
+def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stored clean table (Parquet partitioned by ``client_id``), in clean-line column order."""
+    return spark.read.schema(STORED_CLEAN).parquet(path).select(*CLEAN_COLUMNS)
+
+
 def hardware_of(clean: DataFrame) -> DataFrame:
     """Slot hardware rows from a clean-line table."""
     devices = hardware.gpu_devices(clean)

@@ -30,31 +30,39 @@ from slotlog.sources import lines
 # Scans ---------------------------------------------------------------------------------------
 
 
-def line_scan(spark: SparkSession, folder: str) -> DataFrame:
+def line_scan(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Kept lines of archived files: no empty lines, no ``*`` banners, each line once."""
-    return lines.line_scan(FleetLogs(spark, folder).tables.log_lines)
+    return lines.line_scan((fleet or FleetLogs(spark, folder)).tables.log_lines)
 
 
-def manifest_scan(spark: SparkSession, folder: str) -> DataFrame:
+def manifest_scan(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Kept lines of manifest-listed files, dated by file name, with the file's first receipt."""
-    t = FleetLogs(spark, folder).tables
+    t = (fleet or FleetLogs(spark, folder)).tables
     return lines.manifest_scan(t.log_lines, t.log_files)
 
 
-def directory_scan(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
+def directory_scan(
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*.txt",
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Kept, dated lines of archived files whose name matches a glob pattern."""
-    return lines.directory_scan(FleetLogs(spark, folder).tables.log_lines, pattern)
+    return lines.directory_scan((fleet or FleetLogs(spark, folder)).tables.log_lines, pattern)
 
 
 def line_numbering(
-    spark: SparkSession, folder: str, chunk_lines: int = normalize.DEFAULT_CHUNK_LINES
+    spark: SparkSession,
+    folder: str,
+    chunk_lines: int = normalize.DEFAULT_CHUNK_LINES,
+    fleet: FleetLogs | None = None,
 ) -> DataFrame:
     """A running row index per client over its kept lines, ordered by file name and line number.
 
     The count runs over (file, line chunk) buckets, so a client with a huge share of the lines is
     numbered by many tasks.
     """
-    scanned = line_scan(spark, folder).withColumn(
+    scanned = line_scan(spark, folder, fleet=fleet).withColumn(
         "_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long")
     ).withColumn("_one", F.lit(1).cast("long"))
     numbered = running_sum(
@@ -67,37 +75,50 @@ def line_numbering(
 # Clean lines ---------------------------------------------------------------------------------
 
 
-def timestamp_parse(spark: SparkSession, folder: str) -> DataFrame:
+def timestamp_parse(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Time of day, trimmed text and uncorrected timestamp of each kept line of listed files."""
-    parsed = normalize.parsed_lines(FleetLogs(spark, folder).listed_raw)
+    parsed = normalize.parsed_lines((fleet or FleetLogs(spark, folder)).listed_raw)
     return parsed.select(
         "client_id", "log_file_name", "line_no", "log_date", "log_time", "message", "raw_timestamp"
     )
 
 
-def midnight_rollover(spark: SparkSession, folder: str) -> DataFrame:
+def midnight_rollover(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """True date and timestamp of each kept line, from backward clock steps within its file."""
-    fleet = FleetLogs(spark, folder)
+    fleet = fleet or FleetLogs(spark, folder)
     return normalize.rollover_columns(fleet.listed_raw, fleet.chunk_lines)
 
 
-def tokenise_lines(spark: SparkSession, folder: str) -> DataFrame:
+def tokenise_lines(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """The thirteen positional tokens of each kept line's text."""
-    return normalize.token_table(FleetLogs(spark, folder).listed_raw)
+    return normalize.token_table((fleet or FleetLogs(spark, folder)).listed_raw)
 
 
-def archive_clean_load(spark: SparkSession, folder: str) -> DataFrame:
+def archive_clean_load(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """The clean-line table of every archived, manifest-listed file."""
-    return FleetLogs(spark, folder).clean
+    return (fleet or FleetLogs(spark, folder)).clean
 
 
-def client_reload(spark: SparkSession, folder: str, client: str | None = None) -> DataFrame:
+def client_reload(
+    spark: SparkSession,
+    folder: str,
+    client: str | None = None,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Clean lines of one client rebuilt from all its archived files.
 
     Without ``client``, the client whose delivery arrived last in the manifest is rebuilt; it is
     found by a one-row aggregate and applied as a semi-join, so no value passes through the driver.
     """
-    fleet = FleetLogs(spark, folder)
+    fleet = fleet or FleetLogs(spark, folder)
     raw = fleet.listed_raw
     if client is not None:
         raw = raw.filter(F.col("client_id") == client)
@@ -112,303 +133,441 @@ def client_reload(spark: SparkSession, folder: str, client: str | None = None) -
 # Events --------------------------------------------------------------------------------------
 
 
-def work_unit_lines(spark: SparkSession, folder: str) -> DataFrame:
+def work_unit_lines(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Clean lines of a work unit on a slot."""
-    return FleetLogs(spark, folder).work_units
+    return (fleet or FleetLogs(spark, folder)).work_units
 
 
-def diagnostic_lines(spark: SparkSession, folder: str) -> DataFrame:
+def diagnostic_lines(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Warning and error lines with level, work unit and slot."""
-    return FleetLogs(spark, folder).diagnostics
+    return (fleet or FleetLogs(spark, folder)).diagnostics
 
 
-def credit_events(spark: SparkSession, folder: str) -> DataFrame:
+def credit_events(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Credit award lines with their credit."""
-    return FleetLogs(spark, folder).credits
+    return (fleet or FleetLogs(spark, folder)).credits
 
 
-def transfer_events(spark: SparkSession, folder: str) -> DataFrame:
+def transfer_events(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Download and upload lines with direction and MiB."""
-    return FleetLogs(spark, folder).transfers
+    return (fleet or FleetLogs(spark, folder)).transfers
 
 
-def connection_events(spark: SparkSession, folder: str) -> DataFrame:
+def connection_events(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Server connection lines with the address contacted."""
-    return FleetLogs(spark, folder).connections
+    return (fleet or FleetLogs(spark, folder)).connections
 
 
-def progress_steps(spark: SparkSession, folder: str) -> DataFrame:
+def progress_steps(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Progress lines of running cores."""
-    return FleetLogs(spark, folder).steps
+    return (fleet or FleetLogs(spark, folder)).steps
 
 
 # Runs and processing time --------------------------------------------------------------------
 
 
-def run_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+def run_segmentation(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Progress steps split into runs ended by a 100% line."""
-    return runs.run_segmentation(FleetLogs(spark, folder).segmented)
+    return runs.run_segmentation((fleet or FleetLogs(spark, folder)).segmented)
 
 
-def step_durations(spark: SparkSession, folder: str, limit: int = runs.DEFAULT_STEP_LIMIT) -> DataFrame:
+def step_durations(
+    spark: SparkSession,
+    folder: str,
+    limit: int = runs.DEFAULT_STEP_LIMIT,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Seconds between consecutive steps of a run; gaps over ``limit`` count 0."""
-    return runs.step_durations(FleetLogs(spark, folder, step_limit=limit).segmented)
+    return runs.step_durations((fleet or FleetLogs(spark, folder, step_limit=limit)).segmented)
 
 
-def processing_time_report(spark: SparkSession, folder: str) -> DataFrame:
+def processing_time_report(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Hours of computation per client, slot, work unit, run and date."""
-    return FleetLogs(spark, folder).processing
+    return (fleet or FleetLogs(spark, folder)).processing
 
 
-def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+def run_summary(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """One row per run with its first and last step, steps, end and processing hours."""
-    return runs.run_summary(FleetLogs(spark, folder).segmented)
+    return runs.run_summary((fleet or FleetLogs(spark, folder)).segmented)
 
 
-def step_time_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+def step_time_quantiles_approx(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Approximate median, 90th and 99th percentile of step seconds per core."""
-    return runs.step_time_quantiles(FleetLogs(spark, folder).segmented)
+    return runs.step_time_quantiles((fleet or FleetLogs(spark, folder)).segmented)
 
 
 # Uptime and idle time ------------------------------------------------------------------------
 
 
-def daily_uptime(spark: SparkSession, folder: str) -> DataFrame:
+def daily_uptime(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Seconds of logged activity per client and date, zero-filled."""
-    return FleetLogs(spark, folder).uptime
+    return (fleet or FleetLogs(spark, folder)).uptime
 
 
-def total_uptime(spark: SparkSession, folder: str) -> DataFrame:
+def total_uptime(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Total logged hours per client."""
-    return uptime.total_uptime(FleetLogs(spark, folder).uptime)
+    return uptime.total_uptime((fleet or FleetLogs(spark, folder)).uptime)
 
 
-def utilisation_report(spark: SparkSession, folder: str) -> DataFrame:
+def utilisation_report(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Processing, logged and idle hours per client and slot."""
-    fleet = FleetLogs(spark, folder)
+    fleet = fleet or FleetLogs(spark, folder)
     return uptime.utilisation(fleet.processing, fleet.uptime)
 
 
-def idle_share(spark: SparkSession, folder: str) -> DataFrame:
+def idle_share(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Idle percentage of logged slot time per client."""
-    return uptime.idle_share(utilisation_report(spark, folder))
+    return uptime.idle_share(utilisation_report(spark, folder, fleet=fleet))
 
 
-def daily_idle_time(spark: SparkSession, folder: str) -> DataFrame:
+def daily_idle_time(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Processing, logged and idle hours per client, date and slot."""
-    return FleetLogs(spark, folder).idle
+    return (fleet or FleetLogs(spark, folder)).idle
 
 
-def daily_idle_grid(spark: SparkSession, folder: str) -> DataFrame:
+def daily_idle_grid(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Dense idle table over each client's slots and dates."""
-    fleet = FleetLogs(spark, folder)
+    fleet = fleet or FleetLogs(spark, folder)
     return uptime.daily_idle_grid(fleet.idle, fleet.uptime)
 
 
-def daily_idle_totals(spark: SparkSession, folder: str) -> DataFrame:
+def daily_idle_totals(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Idle hours and active slots per client and date, with the client's daily mean."""
-    return uptime.daily_idle_totals(FleetLogs(spark, folder).idle)
+    return uptime.daily_idle_totals((fleet or FleetLogs(spark, folder)).idle)
 
 
-def active_clients_daily(spark: SparkSession, folder: str) -> DataFrame:
+def active_clients_daily(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Clients and slots with logged work per date across the fleet."""
-    return uptime.active_clients_daily(FleetLogs(spark, folder).work_units)
+    return uptime.active_clients_daily((fleet or FleetLogs(spark, folder)).work_units)
 
 
-def slot_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+def slot_daily_summary(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Credits, processing hours and traffic per client, slot and date."""
-    fleet = FleetLogs(spark, folder)
+    fleet = fleet or FleetLogs(spark, folder)
     return uptime.slot_daily_summary(fleet.credits, fleet.processing, fleet.transfers)
 
 
 # Credits -------------------------------------------------------------------------------------
 
 
-def daily_credit_report(spark: SparkSession, folder: str) -> DataFrame:
+def daily_credit_report(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Credits per client, slot and date over the archived logs."""
-    return credits.daily_credits(FleetLogs(spark, folder).credits)
+    return credits.daily_credits((fleet or FleetLogs(spark, folder)).credits)
 
 
-def credit_summary_report(spark: SparkSession, folder: str) -> DataFrame:
+def credit_summary_report(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Credit totals and means per client and slot, with client-wide first date and peak day."""
-    return credits.credit_summary(FleetLogs(spark, folder).credits)
+    return credits.credit_summary((fleet or FleetLogs(spark, folder)).credits)
 
 
-def credit_summary_all_slots(spark: SparkSession, folder: str) -> DataFrame:
+def credit_summary_all_slots(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """The credit summary with every slot of a client pooled as ``all``."""
-    return credits.credit_summary(FleetLogs(spark, folder).credits, all_slots=True)
+    return credits.credit_summary((fleet or FleetLogs(spark, folder)).credits, all_slots=True)
 
 
-def credit_date_range(spark: SparkSession, folder: str) -> DataFrame:
+def credit_date_range(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """First and last credited date per client."""
-    return credits.credit_date_range(FleetLogs(spark, folder).credits)
+    return credits.credit_date_range((fleet or FleetLogs(spark, folder)).credits)
 
 
-def daily_credit_trend(spark: SparkSession, folder: str) -> DataFrame:
+def daily_credit_trend(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Least-squares slope of daily credits per client and slot."""
-    return credits.daily_credit_trend(daily_credit_report(spark, folder))
+    return credits.daily_credit_trend(daily_credit_report(spark, folder, fleet=fleet))
 
 
-def fleet_credit_leaderboard(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+def fleet_credit_leaderboard(
+    spark: SparkSession, folder: str, k: int = 100, fleet: FleetLogs | None = None
+) -> DataFrame:
     """Clients with the most credits, top ``k`` ranks with ties."""
-    return credits.fleet_credit_leaderboard(FleetLogs(spark, folder).credits, k)
+    return credits.fleet_credit_leaderboard((fleet or FleetLogs(spark, folder)).credits, k)
 
 
-def credit_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+def credit_quantiles_approx(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Approximate median and 95th percentile of credit per event, per client."""
-    return credits.credit_quantiles(FleetLogs(spark, folder).credits)
+    return credits.credit_quantiles((fleet or FleetLogs(spark, folder)).credits)
 
 
-def credits_per_processing_hour(spark: SparkSession, folder: str) -> DataFrame:
+def credits_per_processing_hour(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Credits per hour of computation per client and slot."""
-    fleet = FleetLogs(spark, folder)
+    fleet = fleet or FleetLogs(spark, folder)
     return credits.credits_per_processing_hour(fleet.credits, fleet.processing)
 
 
 # Network -------------------------------------------------------------------------------------
 
 
-def daily_network_usage(spark: SparkSession, folder: str) -> DataFrame:
+def daily_network_usage(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """MiB per client, slot, direction and date, zero-filled."""
-    return network.daily_network_usage(FleetLogs(spark, folder).transfers)
+    return network.daily_network_usage((fleet or FleetLogs(spark, folder)).transfers)
 
 
-def network_usage_report(spark: SparkSession, folder: str) -> DataFrame:
+def network_usage_report(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Cumulative traffic per client, slot and direction over gap-filled days."""
-    return network.cumulative_usage_by_slot(daily_network_usage(spark, folder))
+    return network.cumulative_usage_by_slot(daily_network_usage(spark, folder, fleet=fleet))
 
 
-def cumulative_usage_overall(spark: SparkSession, folder: str) -> DataFrame:
+def cumulative_usage_overall(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Client-wide daily traffic with running and grand totals in GiB."""
-    return network.cumulative_usage_overall(daily_network_usage(spark, folder))
+    return network.cumulative_usage_overall(daily_network_usage(spark, folder, fleet=fleet))
 
 
-def upload_by_server(spark: SparkSession, folder: str) -> DataFrame:
+def upload_by_server(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Uploads and uploaded MiB per work server."""
-    fleet = FleetLogs(spark, folder)
+    fleet = fleet or FleetLogs(spark, folder)
     return network.upload_by_server(events.transfer_events(fleet.work_units, keep_text=True))
 
 
-def top_servers(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+def top_servers(
+    spark: SparkSession,
+    folder: str,
+    k: int = 20,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """The most contacted server addresses, top ``k`` ranks with ties."""
-    return network.top_servers(FleetLogs(spark, folder).connections, k)
+    return network.top_servers((fleet or FleetLogs(spark, folder)).connections, k)
 
 
-def distinct_servers_approx(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_servers_approx(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Estimated distinct servers contacted per client and date."""
-    return network.distinct_servers_approx(FleetLogs(spark, folder).connections)
+    return network.distinct_servers_approx((fleet or FleetLogs(spark, folder)).connections)
 
 
 # Hardware and status -------------------------------------------------------------------------
 
 
-def gpu_devices(spark: SparkSession, folder: str) -> DataFrame:
+def gpu_devices(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """GPU devices per client by number and name."""
-    return hardware.gpu_devices(FleetLogs(spark, folder).clean)
+    return hardware.gpu_devices((fleet or FleetLogs(spark, folder)).clean)
 
 
-def gpu_slot_bindings(spark: SparkSession, folder: str) -> DataFrame:
+def gpu_slot_bindings(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """GPU slots with their GPU number and name."""
-    return hardware.gpu_slot_bindings(FleetLogs(spark, folder).clean)
+    return hardware.gpu_slot_bindings((fleet or FleetLogs(spark, folder)).clean)
 
 
-def slot_cpus(spark: SparkSession, folder: str) -> DataFrame:
+def slot_cpus(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """CPU names reported on each slot."""
-    return hardware.slot_cpus(FleetLogs(spark, folder).work_units)
+    return hardware.slot_cpus((fleet or FleetLogs(spark, folder)).work_units)
 
 
-def slot_hardware(spark: SparkSession, folder: str) -> DataFrame:
+def slot_hardware(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Each slot's processor name and type."""
-    return hardware_of(FleetLogs(spark, folder).clean)
+    return hardware_of((fleet or FleetLogs(spark, folder)).clean)
 
 
-def gpu_inventory(spark: SparkSession, folder: str) -> DataFrame:
+def gpu_inventory(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Clients and slots per GPU model."""
-    return hardware.gpu_inventory(slot_hardware(spark, folder))
+    return hardware.gpu_inventory(slot_hardware(spark, folder, fleet=fleet))
 
 
-def hardware_changes(spark: SparkSession, folder: str) -> DataFrame:
+def hardware_changes(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Slots with more than one hardware description."""
-    return hardware.hardware_changes(slot_hardware(spark, folder))
+    return hardware.hardware_changes(slot_hardware(spark, folder, fleet=fleet))
 
 
-def live_log_load(spark: SparkSession, folder: str) -> DataFrame:
+def live_log_load(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Clean lines of each client's newest live capture."""
-    return FleetLogs(spark, folder).live_clean
+    return (fleet or FleetLogs(spark, folder)).live_clean
 
 
-def live_archive_union(spark: SparkSession, folder: str) -> DataFrame:
+def live_archive_union(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Archived and live clean lines together."""
-    return FleetLogs(spark, folder).live_and_archive
+    return (fleet or FleetLogs(spark, folder)).live_and_archive
 
 
-def slot_status_report(spark: SparkSession, folder: str) -> DataFrame:
+def slot_status_report(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Hardware, latest progress and last run start of every slot, from live and archived lines."""
-    return slot_status_of(FleetLogs(spark, folder).live_and_archive)
+    return slot_status_of((fleet or FleetLogs(spark, folder)).live_and_archive)
 
 
-def latest_runs_report(spark: SparkSession, folder: str) -> DataFrame:
+def latest_runs_report(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Each slot's most recently credited run."""
-    return status.latest_runs(FleetLogs(spark, folder).work_units)
+    return status.latest_runs((fleet or FleetLogs(spark, folder)).work_units)
 
 
 # Servers and providers -----------------------------------------------------------------------
 
 
-def connection_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+def connection_enrichment(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Connection events with the cached lookup of their server."""
-    fleet = FleetLogs(spark, folder)
+    fleet = fleet or FleetLogs(spark, folder)
     return enrich.connection_enrichment(fleet.connections, fleet.tables.ip_responses)
 
 
-def connection_sample(spark: SparkSession, folder: str, n: int = 20, seed: int = 0) -> DataFrame:
+def connection_sample(
+    spark: SparkSession,
+    folder: str,
+    n: int = 20,
+    seed: int = 0,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """A repeatable sample of ``n`` connection events."""
-    return enrich.connection_sample(FleetLogs(spark, folder).connections, n, seed)
+    return enrich.connection_sample((fleet or FleetLogs(spark, folder)).connections, n, seed)
 
 
-def server_provider_report(spark: SparkSession, folder: str) -> DataFrame:
+def server_provider_report(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Connection events per provider and organisation."""
-    return enrich.server_provider_report(connection_enrichment(spark, folder))
+    return enrich.server_provider_report(connection_enrichment(spark, folder, fleet=fleet))
 
 
 # Archive checks ------------------------------------------------------------------------------
 
 
-def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_deliveries(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Files delivered more than once."""
-    return audit.duplicate_deliveries(FleetLogs(spark, folder).tables.log_files)
+    return audit.duplicate_deliveries((fleet or FleetLogs(spark, folder)).tables.log_files)
 
 
-def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def late_deliveries(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Files first received after a newer file of the same client."""
-    return audit.late_deliveries(FleetLogs(spark, folder).tables.log_files)
+    return audit.late_deliveries((fleet or FleetLogs(spark, folder)).tables.log_files)
 
 
-def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def manifest_reconciliation(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Listed files without lines and delivered files not listed."""
-    t = FleetLogs(spark, folder).tables
+    t = (fleet or FleetLogs(spark, folder)).tables
     return audit.manifest_reconciliation(t.log_files, t.log_lines)
 
 
-def file_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+def file_quality_audit(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Line counts, untimed lines, rollovers and time range per delivered file."""
-    fleet = FleetLogs(spark, folder)
+    fleet = fleet or FleetLogs(spark, folder)
     return audit.file_quality_audit(
         fleet.tables.log_lines, lines.line_scan(fleet.tables.log_lines), fleet.clean
     )
 
 
-def overlapping_files(spark: SparkSession, folder: str) -> DataFrame:
+def overlapping_files(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Files with a time range and overlapping file pairs per client."""
-    return audit.overlapping_files(file_quality_audit(spark, folder))
+    return audit.overlapping_files(file_quality_audit(spark, folder, fleet=fleet))
 
 
-def file_clock_offsets(spark: SparkSession, folder: str) -> DataFrame:
+def file_clock_offsets(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Start time in each listed file's name against its banner's UTC start time."""
-    t = FleetLogs(spark, folder).tables
+    t = (fleet or FleetLogs(spark, folder)).tables
     return audit.file_clock_offsets(t.log_lines, t.log_files)
 
 
-def diagnostics_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+def diagnostics_daily_counts(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
     """Warning and error lines per client, date and level."""
-    return audit.diagnostics_daily_counts(FleetLogs(spark, folder).diagnostics)
+    return audit.diagnostics_daily_counts((fleet or FleetLogs(spark, folder)).diagnostics)
