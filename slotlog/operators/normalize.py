@@ -12,7 +12,8 @@ Step 2 is a running scan per file. A file can be very large (a cloned machine im
 of a client's lines), so each file is cut into chunks of ``chunk_lines`` line numbers. Every chunk
 is scanned on its own; a per-chunk summary (first and last valid time, rollovers inside the chunk)
 is carried across the chunks of the file, then joined back. The only row-level shuffle is by
-(client, file, chunk), which also removes repeated copies of re-delivered files.
+(client, file, chunk), which also removes repeated copies of re-delivered files; the chunk
+summary reads the same exchange and needs only the key, line number and time of each row.
 """
 
 from __future__ import annotations
@@ -38,37 +39,43 @@ def parse_time_and_text(raw: DataFrame) -> DataFrame:
     ).withColumn("raw_timestamp", raw_timestamp("log_date", "log_time"))
 
 
-def _chunked_unique(raw: DataFrame, chunk_lines: int, file_key: list[str]) -> DataFrame:
-    """Raw rows with a chunk index, hash-partitioned by (file key, chunk), copies removed."""
+def _chunked(raw: DataFrame, chunk_lines: int, file_key: list[str]) -> DataFrame:
+    """Raw rows with a chunk index, hash-partitioned by (file key, chunk); copies still present."""
     chunk = F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long")
-    return (
-        raw.withColumn("_chunk", chunk)
-        .repartition(*file_key, "_chunk")
-        .dropDuplicates([*file_key, "_chunk", "line_no"])
-    )
-
+    return raw.withColumn("_chunk", chunk).repartition(*file_key, "_chunk")
 
-def recover_dates(parsed: DataFrame, file_key: list[str] = FILE_KEY) -> DataFrame:
-    """Add ``lagged_time_diff`` and ``is_date_rollover``; roll ``log_timestamp`` and ``log_date``.
 
-    ``parsed`` must carry ``_chunk`` and ``raw_timestamp``. Per file in line order,
-    ``lagged_time_diff`` is the raw time minus the last earlier non-null raw time, in seconds. A
-    negative difference, even one second, is a rollover; ``is_date_rollover`` counts them up to and
-    including the row. Silences of 24 hours or more cannot be detected.
-    """
+def _scan_chunks(parsed: DataFrame, file_key: list[str]) -> DataFrame:
+    """Within each chunk, in line order: the last earlier valid time and the running step count."""
     raw_ts = F.col("raw_timestamp")
     in_chunk = Window.partitionBy(*file_key, "_chunk").orderBy("line_no")
     earlier = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    scanned = parsed.withColumn(
+    return parsed.withColumn(
         "_prev_in", F.last(raw_ts, ignorenulls=True).over(earlier)
     ).withColumn(
         "_step_in", F.when(seconds_between("_prev_in", raw_ts) < 0, 1).otherwise(0)
     ).withColumn("_roll_in", F.sum("_step_in").over(so_far))
 
+
+def chunk_carries(chunked: DataFrame, file_key: list[str] = FILE_KEY) -> DataFrame:
+    """Per (file, chunk): what the chunk inherits from the earlier chunks of its file.
+
+    ``_carry_ts`` is the last valid time before the chunk, ``_offset`` the rollovers before it,
+    ``_boundary`` whether the chunk's first valid time steps back from ``_carry_ts``, and
+    ``_first_line`` the line of that first valid time. Only the key, line number and time of each
+    row are used, and copies of a line need not be removed first: a copy repeats the same time,
+    which is never a backward step.
+    """
+    slim = chunked.select(
+        *file_key,
+        "_chunk",
+        "line_no",
+        raw_timestamp("log_date", line_time("message")).alias("raw_timestamp"),
+    )
+    raw_ts = F.col("raw_timestamp")
     valid_line = F.when(raw_ts.isNotNull(), F.col("line_no"))
-    chunks = scanned.groupBy(*file_key, "_chunk").agg(
+    chunks = _scan_chunks(slim, file_key).groupBy(*file_key, "_chunk").agg(
         F.min(valid_line).alias("_first_line"),
         F.min_by(raw_ts, valid_line).alias("_first_ts"),
         F.max_by(raw_ts, valid_line).alias("_last_ts"),
@@ -82,12 +89,25 @@ def recover_dates(parsed: DataFrame, file_key: list[str] = FILE_KEY) -> DataFram
     ).withColumn(
         "_boundary", F.when(seconds_between("_carry_ts", "_first_ts") < 0, 1).otherwise(0)
     )
-    chunks = chunks.withColumn(
+    return chunks.withColumn(
         "_offset",
         F.coalesce(F.sum(F.col("_steps") + F.col("_boundary")).over(earlier_chunks), F.lit(0)),
     ).select(*file_key, "_chunk", "_first_line", "_carry_ts", "_boundary", "_offset")
 
-    joined = scanned.join(chunks, [*file_key, "_chunk"], "left")
+
+def recover_dates(
+    parsed: DataFrame, carries: DataFrame, file_key: list[str] = FILE_KEY
+) -> DataFrame:
+    """Add ``lagged_time_diff`` and ``is_date_rollover``; roll ``log_timestamp`` and ``log_date``.
+
+    ``parsed`` holds each line once with ``_chunk`` and ``raw_timestamp``; ``carries`` comes from
+    :func:`chunk_carries`. Per file in line order, ``lagged_time_diff`` is the raw time minus the
+    last earlier non-null raw time, in seconds. A negative difference, even one second, is a
+    rollover; ``is_date_rollover`` counts them up to and including the row. Silences of 24 hours or
+    more cannot be detected.
+    """
+    raw_ts = F.col("raw_timestamp")
+    joined = _scan_chunks(parsed, file_key).join(carries, [*file_key, "_chunk"], "left")
     prev = F.coalesce(F.col("_prev_in"), F.col("_carry_ts"))
     boundary_seen = F.when(F.col("line_no") >= F.col("_first_line"), F.col("_boundary")).otherwise(0)
     rollovers = (
@@ -105,6 +125,12 @@ def recover_dates(parsed: DataFrame, file_key: list[str] = FILE_KEY) -> DataFram
     )
 
 
+def _dated(raw: DataFrame, chunk_lines: int, file_key: list[str]) -> DataFrame:
+    chunked = _chunked(raw, chunk_lines, file_key)
+    unique = chunked.dropDuplicates([*file_key, "_chunk", "line_no"])
+    return recover_dates(parse_time_and_text(unique), chunk_carries(chunked, file_key), file_key)
+
+
 def tokenise(df: DataFrame) -> DataFrame:
     """Add ``t1``..``t13``: the text split at every ':', missing tokens null, tokens untrimmed."""
     return df.select("*", *token_columns("message"))
@@ -122,9 +148,7 @@ def clean_lines(
     columns that identify a file (such as the capture time of a live log); they are kept.
     """
     file_key = [*FILE_KEY, *extra_key]
-    unique = _chunked_unique(raw, chunk_lines, file_key)
-    dated = recover_dates(parse_time_and_text(unique), file_key)
-    return tokenise(dated).select(*CLEAN_COLUMNS, *extra_key)
+    return tokenise(_dated(raw, chunk_lines, file_key)).select(*CLEAN_COLUMNS, *extra_key)
 
 
 def parsed_lines(raw: DataFrame) -> DataFrame:
@@ -134,8 +158,7 @@ def parsed_lines(raw: DataFrame) -> DataFrame:
 
 def rollover_columns(raw: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Per kept line: the rollover count and the corrected date and timestamp."""
-    unique = _chunked_unique(raw, chunk_lines, FILE_KEY)
-    return recover_dates(parse_time_and_text(unique)).select(
+    return _dated(raw, chunk_lines, FILE_KEY).select(
         "client_id",
         "log_file_name",
         "line_no",

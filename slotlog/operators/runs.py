@@ -6,8 +6,9 @@ timestamp last). The run number counts earlier end flags, so the 100% row belong
 closes.
 
 A cloned client may put a large share of all steps under one (slot, work unit) label, so the scan
-is split into time buckets: each bucket is scanned on its own and a per-bucket summary (end flags,
-last step's time and run) is carried across buckets and joined back.
+is split into time buckets: each bucket is scanned on its own, and a per-bucket summary (end
+flags, last step's time and flag, from plain aggregates) is carried across buckets and joined
+back.
 """
 
 from __future__ import annotations
@@ -43,9 +44,10 @@ def segment_runs(
     seconds since it; a gap over ``limit`` counts 0).
     """
     flag = F.col("progress_message").contains(END_MARK)
-    df = steps.withColumn("end_flag", flag.cast("boolean")).withColumn(
+    steps_flagged = steps.withColumn("end_flag", flag.cast("boolean")).withColumn(
         "_flag", F.when(flag, 1).otherwise(0)
     ).withColumn("_bucket", bucket_or_last(time_bucket("log_timestamp", bucket_seconds)))
+    df = steps_flagged
 
     in_bucket = Window.partitionBy(*RUN_KEY, "_bucket").orderBy(*_event_order())
     earlier = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
@@ -56,11 +58,14 @@ def segment_runs(
         .withColumn("_first_in", F.row_number().over(in_bucket) == 1)
     )
 
-    last_key = F.struct(F.col("log_timestamp").isNotNull(), "log_timestamp", "log_file_name", "line_no")
-    buckets = df.groupBy(*RUN_KEY, "_bucket").agg(
+    # Per-bucket summary from plain aggregates over the rows (no second window pass): end flags
+    # in the bucket, and the time and flag of its last row in event order. Within a bucket all
+    # timestamps are either set or null, so (timestamp, file, line) orders it.
+    last_key = F.struct("log_timestamp", "log_file_name", "line_no")
+    buckets = steps_flagged.groupBy(*RUN_KEY, "_bucket").agg(
         F.sum("_flag").alias("_flags"),
         F.max_by("log_timestamp", last_key).alias("_last_ts"),
-        F.max_by(F.col("_flags_before"), last_key).alias("_last_flags_before"),
+        F.max_by("_flag", last_key).alias("_last_flag"),
     )
     earlier_buckets = Window.partitionBy(*RUN_KEY).orderBy("_bucket")
     buckets = (
@@ -76,7 +81,7 @@ def segment_runs(
         .withColumn("_carry_ts", F.lag("_last_ts").over(earlier_buckets))
         .withColumn(
             "_carry_run",
-            F.lag(F.col("_offset") + F.col("_last_flags_before")).over(earlier_buckets),
+            F.lag(F.col("_offset") + F.col("_flags") - F.col("_last_flag")).over(earlier_buckets),
         )
         .select(*RUN_KEY, "_bucket", "_offset", "_carry_ts", "_carry_run")
     )
