@@ -91,3 +91,24 @@ def test_live_status_ignores_late_and_repeated_captures(spark, scratch):
     row = got.collect()[0]
     assert (row.processor_name, row.slot_progress) == ("Example GPU 900", 20.0)
     assert str(row.progress_timestamp) == "2024-05-01 00:10:00"
+
+
+def test_text_landing_stream_equals_batch_clean(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    texts = {
+        ("c1", "log-20240301-230000.txt"): "\r\n".join(FILES[("c1", "log-20240301-230000.txt")]) + "\r\n",
+        ("c2", "log-20240301-230000.txt"): "\n".join(FILES[("c2", "log-20240301-230000.txt")] + ["", "*** banner"]),
+    }
+    for (client, name), text in texts.items():
+        folder = os.path.join(landing, f"client_id={client}")
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(text)
+    out = os.path.join(scratch, "out")
+    lines = archive.delivered_lines_stream(spark, landing, "text", maxFilesPerTrigger=1)
+    archive.start_archive_load(lines, out, os.path.join(scratch, "ckpt")).awaitTermination()
+    c2_lines = FILES[("c2", "log-20240301-230000.txt")] + ["", "*** banner"]
+    files = {("c1", "log-20240301-230000.txt"): FILES[("c1", "log-20240301-230000.txt")]}
+    files[("c2", "log-20240301-230000.txt")] = c2_lines
+    expected = normalize.clean_lines(kept(raw_lines(spark, files)))
+    assert _sorted(archive.read_clean_table(spark, out)) == _sorted(expected)
