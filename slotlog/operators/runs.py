@@ -169,6 +169,26 @@ def run_summary(segmented: DataFrame) -> DataFrame:
     )
 
 
+def long_step_gaps(segmented: DataFrame, limit: int = DEFAULT_STEP_LIMIT) -> DataFrame:
+    """Silences between consecutive steps of a run longer than ``limit`` seconds.
+
+    Processing time counts these gaps as 0; listing them shows where a run stalled (a sleeping
+    machine, a paused slot) and how much time that left out.
+    """
+    gap = seconds_between("previous_step_timestamp", "log_timestamp")
+    return segmented.filter(gap > limit).select(
+        "client_id",
+        "folding_slot",
+        "work_unit",
+        "work_id",
+        F.col("previous_step_timestamp").alias("gap_start"),
+        F.col("log_timestamp").alias("gap_end"),
+        gap.alias("gap_seconds"),
+        "log_file_name",
+        "line_no",
+    )
+
+
 def step_time_quantiles(segmented: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of step seconds per core, with exact counts.
 

@@ -868,3 +868,12 @@ SELECT l.client_id, l.log_file_name,
         try_strptime(regexp_extract(l.log_file_name, '^log-(\d{8}-\d{6})', 1), '%Y%m%d-%H%M%S')) AS offset_minutes
 FROM listed AS l JOIN banners AS b ON l.client_id = b.client_id AND l.log_file_name = b.log_file_name
 """
+
+LONG_STEP_GAPS = _q(
+    """
+SELECT client_id, folding_slot, work_unit, work_id, previous_step_timestamp AS gap_start,
+    log_timestamp AS gap_end, date_diff('second', previous_step_timestamp, log_timestamp) AS gap_seconds,
+    log_file_name, line_no
+FROM steps WHERE date_diff('second', previous_step_timestamp, log_timestamp) > 1000
+"""
+)

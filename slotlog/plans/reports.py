@@ -199,6 +199,16 @@ def run_summary(spark: SparkSession, folder: str, fleet: FleetLogs | None = None
     return runs.run_summary((fleet or FleetLogs(spark, folder)).segmented)
 
 
+def long_step_gaps(
+    spark: SparkSession,
+    folder: str,
+    limit: int = runs.DEFAULT_STEP_LIMIT,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
+    """Silences over ``limit`` seconds between consecutive steps of a run."""
+    return runs.long_step_gaps((fleet or FleetLogs(spark, folder)).segmented, limit)
+
+
 def step_time_quantiles_approx(
     spark: SparkSession,
     folder: str,

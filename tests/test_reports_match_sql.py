@@ -66,6 +66,7 @@ REPORT_SQL = {
     "connection_enrichment": S.CONNECTIONS_WITH_PROVIDER,
     "server_provider_report": S.PROVIDER_COUNTS,
     "file_clock_offsets": S.FILE_CLOCK_OFFSETS,
+    "long_step_gaps": S.LONG_STEP_GAPS,
 }
 
 
