@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from slotlog.operators import events, hardware, normalize, runs, status, uptime
+from slotlog.plans.stored import store_once
 from slotlog.schemas import CLEAN, CLEAN_COLUMNS
 from slotlog.sources import lines, live
 from slotlog.sources.tables import LogTables
@@ -35,14 +36,19 @@ class FleetLogs:
         chunk_lines: int = normalize.DEFAULT_CHUNK_LINES,
         step_limit: int = runs.DEFAULT_STEP_LIMIT,
         clean_table: str | None = None,
+        store_clean: bool = False,
     ):
         """``clean_table`` names a clean table written by the archive load (partitioned by
-        client); when given, reports start from it instead of cleaning the raw lines again."""
+        client); when given, reports start from it instead of cleaning the raw lines again.
+        ``store_clean`` computes the clean lines once and reads them back (see
+        :func:`slotlog.plans.stored.store_once`), for reports that use them in several branches.
+        """
         self.spark = spark
         self.tables = LogTables(spark, folder)
         self.chunk_lines = chunk_lines
         self.step_limit = step_limit
         self.clean_table = clean_table
+        self.store_clean = store_clean
 
     # Archived lines -------------------------------------------------------------------------
     @cached_property
@@ -55,7 +61,8 @@ class FleetLogs:
         """The clean-line table of all archived, manifest-listed files."""
         if self.clean_table is not None:
             return read_clean_table(self.spark, self.clean_table)
-        return normalize.clean_lines(self.listed_raw, self.chunk_lines)
+        clean = normalize.clean_lines(self.listed_raw, self.chunk_lines)
+        return store_once(clean, "clean") if self.store_clean else clean
 
     @cached_property
     def work_units(self) -> DataFrame:
@@ -108,6 +115,9 @@ class FleetLogs:
     @cached_property
     def live_and_archive(self) -> DataFrame:
         """Archived clean lines followed by live clean lines; every row of both is kept."""
+        if self.store_clean and self.clean_table is None:
+            archived = normalize.clean_lines(self.listed_raw, self.chunk_lines)
+            return store_once(archived.unionByName(self.live_clean), "clean-with-live")
         return self.clean.unionByName(self.live_clean)
 
 

@@ -27,6 +27,13 @@ from slotlog.operators.scan import running_sum
 from slotlog.plans.fleet import FleetLogs, hardware_of, slot_status_of
 from slotlog.sources import lines
 
+
+def _shared(spark: SparkSession, folder: str, fleet: FleetLogs | None, **options) -> FleetLogs:
+    """The fleet for a report that reads the clean lines in several branches: unless one is
+    given, the clean lines are computed once and read back by every branch."""
+    return fleet or FleetLogs(spark, folder, store_clean=True, **options)
+
+
 # Scans ---------------------------------------------------------------------------------------
 
 
@@ -172,7 +179,7 @@ def progress_steps(spark: SparkSession, folder: str, fleet: FleetLogs | None = N
 
 def run_segmentation(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Progress steps split into runs ended by a 100% line."""
-    return runs.run_segmentation((fleet or FleetLogs(spark, folder)).segmented)
+    return runs.run_segmentation(_shared(spark, folder, fleet).segmented)
 
 
 def step_durations(
@@ -182,7 +189,7 @@ def step_durations(
     fleet: FleetLogs | None = None,
 ) -> DataFrame:
     """Seconds between consecutive steps of a run; gaps over ``limit`` count 0."""
-    return runs.step_durations((fleet or FleetLogs(spark, folder, step_limit=limit)).segmented)
+    return runs.step_durations(_shared(spark, folder, fleet, step_limit=limit).segmented)
 
 
 def processing_time_report(
@@ -191,12 +198,12 @@ def processing_time_report(
     fleet: FleetLogs | None = None,
 ) -> DataFrame:
     """Hours of computation per client, slot, work unit, run and date."""
-    return (fleet or FleetLogs(spark, folder)).processing
+    return _shared(spark, folder, fleet).processing
 
 
 def run_summary(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """One row per run with its first and last step, steps, end and processing hours."""
-    return runs.run_summary((fleet or FleetLogs(spark, folder)).segmented)
+    return runs.run_summary(_shared(spark, folder, fleet).segmented)
 
 
 def long_step_gaps(
@@ -206,7 +213,7 @@ def long_step_gaps(
     fleet: FleetLogs | None = None,
 ) -> DataFrame:
     """Silences over ``limit`` seconds between consecutive steps of a run."""
-    return runs.long_step_gaps((fleet or FleetLogs(spark, folder)).segmented, limit)
+    return runs.long_step_gaps(_shared(spark, folder, fleet).segmented, limit)
 
 
 def step_time_quantiles_approx(
@@ -215,7 +222,7 @@ def step_time_quantiles_approx(
     fleet: FleetLogs | None = None,
 ) -> DataFrame:
     """Approximate median, 90th and 99th percentile of step seconds per core."""
-    return runs.step_time_quantiles((fleet or FleetLogs(spark, folder)).segmented)
+    return runs.step_time_quantiles(_shared(spark, folder, fleet).segmented)
 
 
 # Uptime and idle time ------------------------------------------------------------------------
@@ -223,12 +230,12 @@ def step_time_quantiles_approx(
 
 def daily_uptime(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Seconds of logged activity per client and date, zero-filled."""
-    return (fleet or FleetLogs(spark, folder)).uptime
+    return _shared(spark, folder, fleet).uptime
 
 
 def total_uptime(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Total logged hours per client."""
-    return uptime.total_uptime((fleet or FleetLogs(spark, folder)).uptime)
+    return uptime.total_uptime(_shared(spark, folder, fleet).uptime)
 
 
 def utilisation_report(
@@ -237,7 +244,7 @@ def utilisation_report(
     fleet: FleetLogs | None = None,
 ) -> DataFrame:
     """Processing, logged and idle hours per client and slot."""
-    fleet = fleet or FleetLogs(spark, folder)
+    fleet = _shared(spark, folder, fleet)
     return uptime.utilisation(fleet.processing, fleet.uptime)
 
 
@@ -248,12 +255,12 @@ def idle_share(spark: SparkSession, folder: str, fleet: FleetLogs | None = None)
 
 def daily_idle_time(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Processing, logged and idle hours per client, date and slot."""
-    return (fleet or FleetLogs(spark, folder)).idle
+    return _shared(spark, folder, fleet).idle
 
 
 def daily_idle_grid(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Dense idle table over each client's slots and dates."""
-    fleet = fleet or FleetLogs(spark, folder)
+    fleet = _shared(spark, folder, fleet)
     return uptime.daily_idle_grid(fleet.idle, fleet.uptime)
 
 
@@ -263,7 +270,7 @@ def daily_idle_totals(
     fleet: FleetLogs | None = None,
 ) -> DataFrame:
     """Idle hours and active slots per client and date, with the client's daily mean."""
-    return uptime.daily_idle_totals((fleet or FleetLogs(spark, folder)).idle)
+    return uptime.daily_idle_totals(_shared(spark, folder, fleet).idle)
 
 
 def active_clients_daily(
@@ -281,7 +288,7 @@ def slot_daily_summary(
     fleet: FleetLogs | None = None,
 ) -> DataFrame:
     """Credits, processing hours and traffic per client, slot and date."""
-    fleet = fleet or FleetLogs(spark, folder)
+    fleet = _shared(spark, folder, fleet)
     return uptime.slot_daily_summary(fleet.credits, fleet.processing, fleet.transfers)
 
 
@@ -303,7 +310,7 @@ def credit_summary_report(
     fleet: FleetLogs | None = None,
 ) -> DataFrame:
     """Credit totals and means per client and slot, with client-wide first date and peak day."""
-    return credits.credit_summary((fleet or FleetLogs(spark, folder)).credits)
+    return credits.credit_summary(_shared(spark, folder, fleet).credits)
 
 
 def credit_summary_all_slots(
@@ -312,7 +319,7 @@ def credit_summary_all_slots(
     fleet: FleetLogs | None = None,
 ) -> DataFrame:
     """The credit summary with every slot of a client pooled as ``all``."""
-    return credits.credit_summary((fleet or FleetLogs(spark, folder)).credits, all_slots=True)
+    return credits.credit_summary(_shared(spark, folder, fleet).credits, all_slots=True)
 
 
 def credit_date_range(
@@ -337,7 +344,7 @@ def fleet_credit_leaderboard(
     spark: SparkSession, folder: str, k: int = 100, fleet: FleetLogs | None = None
 ) -> DataFrame:
     """Clients with the most credits, top ``k`` ranks with ties."""
-    return credits.fleet_credit_leaderboard((fleet or FleetLogs(spark, folder)).credits, k)
+    return credits.fleet_credit_leaderboard(_shared(spark, folder, fleet).credits, k)
 
 
 def credit_quantiles_approx(
@@ -355,7 +362,7 @@ def credits_per_processing_hour(
     fleet: FleetLogs | None = None,
 ) -> DataFrame:
     """Credits per hour of computation per client and slot."""
-    fleet = fleet or FleetLogs(spark, folder)
+    fleet = _shared(spark, folder, fleet)
     return credits.credits_per_processing_hour(fleet.credits, fleet.processing)
 
 
@@ -368,7 +375,7 @@ def daily_network_usage(
     fleet: FleetLogs | None = None,
 ) -> DataFrame:
     """MiB per client, slot, direction and date, zero-filled."""
-    return network.daily_network_usage((fleet or FleetLogs(spark, folder)).transfers)
+    return network.daily_network_usage(_shared(spark, folder, fleet).transfers)
 
 
 def network_usage_report(
@@ -402,7 +409,7 @@ def top_servers(
     fleet: FleetLogs | None = None,
 ) -> DataFrame:
     """The most contacted server addresses, top ``k`` ranks with ties."""
-    return network.top_servers((fleet or FleetLogs(spark, folder)).connections, k)
+    return network.top_servers(_shared(spark, folder, fleet).connections, k)
 
 
 def distinct_servers_approx(
@@ -428,7 +435,7 @@ def gpu_slot_bindings(
     fleet: FleetLogs | None = None,
 ) -> DataFrame:
     """GPU slots with their GPU number and name."""
-    return hardware.gpu_slot_bindings((fleet or FleetLogs(spark, folder)).clean)
+    return hardware.gpu_slot_bindings(_shared(spark, folder, fleet).clean)
 
 
 def slot_cpus(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
@@ -438,7 +445,7 @@ def slot_cpus(spark: SparkSession, folder: str, fleet: FleetLogs | None = None)
 
 def slot_hardware(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
     """Each slot's processor name and type."""
-    return hardware_of((fleet or FleetLogs(spark, folder)).clean)
+    return hardware_of(_shared(spark, folder, fleet).clean)
 
 
 def gpu_inventory(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
@@ -471,7 +478,7 @@ def slot_status_report(
     fleet: FleetLogs | None = None,
 ) -> DataFrame:
     """Hardware, latest progress and last run start of every slot, from live and archived lines."""
-    return slot_status_of((fleet or FleetLogs(spark, folder)).live_and_archive)
+    return slot_status_of(_shared(spark, folder, fleet).live_and_archive)
 
 
 def latest_runs_report(
@@ -561,6 +568,7 @@ def overlapping_files(
     fleet: FleetLogs | None = None,
 ) -> DataFrame:
     """Files with a time range and overlapping file pairs per client."""
+    fleet = _shared(spark, folder, fleet)
     return audit.overlapping_files(file_quality_audit(spark, folder, fleet=fleet))
 
 
