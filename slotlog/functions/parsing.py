@@ -7,8 +7,6 @@ ANSI mode.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,8 +22,11 @@ TRIM_CHARS = " \t\r\n"
 
 
 def epoch() -> Column:
-    """1970-01-01 00:00:00 as ``timestamp_ntz``, the origin of time buckets."""
-    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    """1970-01-01 00:00:00 as ``timestamp_ntz``, the origin of time buckets.
+
+    Cast from text, so it does not depend on the session or machine time zone.
+    """
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: str | Column) -> Column:

@@ -94,11 +94,13 @@ class FleetLogs:
 
     @cached_property
     def processing(self) -> DataFrame:
-        return runs.processing_time(self.segmented)
+        table = runs.processing_time(self.segmented)
+        return store_once(table, "processing") if self.store_clean else table
 
     @cached_property
     def uptime(self) -> DataFrame:
-        return uptime.daily_uptime(self.clean)
+        table = uptime.daily_uptime(self.clean)
+        return store_once(table, "uptime") if self.store_clean else table
 
     @cached_property
     def idle(self) -> DataFrame:
