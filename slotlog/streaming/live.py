@@ -23,11 +23,51 @@ from slotlog import schemas
 from slotlog.operators import events, hardware, normalize, status
 from slotlog.sources.lines import kept
 from slotlog.sources.live import live_raw_lines
-from slotlog.streaming.archive import BATCH_COLUMN, _write_batch
+from pyspark.sql import types as T
+
+from slotlog.streaming.archive import BATCH_COLUMN, _read_or_empty, _write_batch
 
 SLOT = ["client_id", "folding_slot"]
 
 
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType(
+        [T.StructField(n, t) for n, t in fields] + [T.StructField(BATCH_COLUMN, T.LongType())]
+    )
+
+
+_S, _TS = T.StringType(), T.TimestampNTZType()
+# Columns of the per-batch summaries, so that a summary no batch has written yet reads as empty.
+PART_SCHEMAS = {
+    "progress": _schema(
+        ("client_id", _S),
+        ("folding_slot", _S),
+        (
+            "latest",
+            T.StructType(
+                [
+                    T.StructField(
+                        "order",
+                        T.StructType(
+                            [
+                                T.StructField("log_timestamp", _TS),
+                                T.StructField("log_file_name", _S),
+                                T.StructField("line_no", T.LongType()),
+                            ]
+                        ),
+                    ),
+                    T.StructField("pct", T.DoubleType()),
+                ]
+            ),
+        ),
+        ("work_start", _TS),
+    ),
+    "devices": _schema(("client_id", _S), ("gpu_number", _S), ("gpu_name", _S)),
+    "bindings": _schema(("client_id", _S), ("folding_slot", _S), ("gpu_number", _S)),
+    "cpus": _schema(("client_id", _S), ("folding_slot", _S), ("cpu_name", _S)),
+}
+
+
 def live_captures_stream(spark: SparkSession, landing: str, **options) -> DataFrame:
     """A stream of live log lines from new Parquet files with the ``live_lines`` columns."""
     reader = spark.readStream
@@ -96,15 +136,11 @@ class LiveStatusTracker:
                 _write_batch(df.withColumn(BATCH_COLUMN, tag), self.path(name), [BATCH_COLUMN])
         finally:
             clean.unpersist()
-        touched = (
-            spark.read.parquet(self.path("progress"))
-            .filter(F.col(BATCH_COLUMN) == batch_id)
-            .select(*SLOT)
-            .unionByName(
-                spark.read.parquet(self.path("cpus")).filter(F.col(BATCH_COLUMN) == batch_id).select(*SLOT)
-            )
-            .distinct()
-        )
+        def written(name: str) -> DataFrame:
+            df = _read_or_empty(spark, self.path(name), PART_SCHEMAS[name])
+            return df.filter(F.col(BATCH_COLUMN) == batch_id).select(*SLOT)
+
+        touched = written("progress").unionByName(written("cpus")).distinct()
         published = read_live_status(spark, self.root, upto=batch_id).join(touched, SLOT, "left_semi")
         _write_batch(published.withColumn(BATCH_COLUMN, tag), self.path("published"), [BATCH_COLUMN])
 
@@ -114,7 +150,7 @@ def read_live_status(spark: SparkSession, root: str, upto: int | None = None) ->
     root = root.rstrip("/")
 
     def part(name: str) -> DataFrame:
-        df = spark.read.parquet(f"{root}/{name}")
+        df = _read_or_empty(spark, f"{root}/{name}", PART_SCHEMAS[name])
         if upto is not None:
             df = df.filter(F.col(BATCH_COLUMN) <= upto)
         return df.drop(BATCH_COLUMN)

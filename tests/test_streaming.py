@@ -112,3 +112,23 @@ def test_text_landing_stream_equals_batch_clean(spark, scratch):
     files[("c2", "log-20240301-230000.txt")] = c2_lines
     expected = normalize.clean_lines(kept(raw_lines(spark, files)))
     assert _sorted(archive.read_clean_table(spark, out)) == _sorted(expected)
+
+
+def test_batches_without_rollup_rows_and_slots_without_gpus(spark, scratch):
+    rollups = [archive.CREDIT_TOTALS, archive.DAILY_TRAFFIC, archive.HOURLY_DIAGNOSTICS]
+    loader = archive.ArchiveLoader(os.path.join(scratch, "out"), rollups)
+    quiet = {("c3", "log-20240305-100000.txt"): ["10:00:00:WU00:FS00:0xa7:Completed 1 out of 9 steps (11%)"]}
+    loader(raw_lines(spark, quiet).drop("log_date"), 0)
+    assert archive.read_rollup(spark, loader.root, archive.CREDIT_TOTALS).count() == 0
+    loader(_batch(spark, [("c2", "log-20240301-230000.txt")]), 1)
+    assert archive.read_rollup(spark, loader.root, archive.CREDIT_TOTALS).count() == 1
+
+    tracker = live.LiveStatusTracker(os.path.join(scratch, "live"))
+    cpu_only = [
+        ("c9", "2024-05-01 00:00:00", 1, "****** Log Started 2024-04-30T22:00:00Z ******"),
+        ("c9", "2024-05-01 00:00:00", 2, "22:00:02:WU00:FS00:0xa7:     CPU: Example CPU"),
+    ]
+    df = spark.createDataFrame(cpu_only, "client_id string, c string, line_no bigint, message string")
+    tracker(df.select("client_id", F.col("c").cast("timestamp_ntz").alias("captured_at"), "line_no", "message"), 0)
+    rows = live.read_live_status(spark, tracker.root).collect()
+    assert [(r.processor_name, r.processor_type, r.slot_progress) for r in rows] == [("Example CPU", "CPU", None)]
