@@ -25,7 +25,7 @@ END_MARK = "100%)"
 # Steps further apart than this many seconds count as a silence of 0 seconds.
 DEFAULT_STEP_LIMIT = 1000
 # Width of the time buckets the per-label scan is split into.
-DEFAULT_BUCKET_SECONDS = 6 * 3600
+DEFAULT_BUCKET_SECONDS = 3600
 
 
 def _event_order():
