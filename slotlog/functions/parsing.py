@@ -97,8 +97,8 @@ def first_ipv4(text: str | Column) -> Column:
     return F.regexp_substr(_col(text), F.lit(r"\d+\.\d+\.\d+\.\d+"))
 
 
-# Transfer sizes: digits, optionally '.' and digits, then directly a unit letter.
-SIZE_PATTERN = r"(\d+(?:\.\d+)?)([A-Za-z])"
+# Transfer sizes: digits, optionally '.' and digits, then directly a letter (any script).
+SIZE_PATTERN = r"(\d+(?:\.\d+)?)(\p{L})"
 def size_in_mib(text: str | Column) -> Column:
     """Transfer size in MiB from text such as ``Downloading 12.50MiB``; null for bytes or no size.
 

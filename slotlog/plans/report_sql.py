@@ -84,10 +84,10 @@ transfer_events AS (
     SELECT client_id, log_file_name, line_no, folding_slot, work_unit, log_date, log_time,
         log_timestamp,
         CASE WHEN contains(t3, 'Downloading') THEN 'download' ELSE 'upload' END AS network_direction,
-        CASE regexp_extract(t3, '(\d+(?:\.\d+)?)([A-Za-z])', 2)
-            WHEN 'K' THEN TRY_CAST(regexp_extract(t3, '(\d+(?:\.\d+)?)([A-Za-z])', 1) AS DOUBLE) / 1000
-            WHEN 'M' THEN TRY_CAST(regexp_extract(t3, '(\d+(?:\.\d+)?)([A-Za-z])', 1) AS DOUBLE)
-            WHEN 'G' THEN TRY_CAST(regexp_extract(t3, '(\d+(?:\.\d+)?)([A-Za-z])', 1) AS DOUBLE) * 1000
+        CASE regexp_extract(t3, '(\d+(?:\.\d+)?)(\p{L})', 2)
+            WHEN 'K' THEN TRY_CAST(regexp_extract(t3, '(\d+(?:\.\d+)?)(\p{L})', 1) AS DOUBLE) / 1000
+            WHEN 'M' THEN TRY_CAST(regexp_extract(t3, '(\d+(?:\.\d+)?)(\p{L})', 1) AS DOUBLE)
+            WHEN 'G' THEN TRY_CAST(regexp_extract(t3, '(\d+(?:\.\d+)?)(\p{L})', 1) AS DOUBLE) * 1000
         END AS usage_mib,
         t3
     FROM work_units WHERE contains(t3, 'Downloading') OR contains(t3, 'Uploading')
