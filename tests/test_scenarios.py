@@ -4,7 +4,6 @@ status, latest runs and step limits. All log content here is made up for the tes
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from slotlog.operators import credits, events, hardware, network, runs, status, uptime
 from slotlog.plans.fleet import hardware_of, slot_status_of
