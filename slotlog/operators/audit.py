@@ -119,32 +119,34 @@ def manifest_reconciliation(log_files: DataFrame, log_lines: DataFrame) -> DataF
     return both.select(*FILE_KEY, issue.alias("issue")).filter(F.col("issue").isNotNull())
 
 
-def file_quality_audit(log_lines: DataFrame, kept_unique: DataFrame, clean: DataFrame) -> DataFrame:
+def file_quality_audit(log_lines: DataFrame, clean: DataFrame) -> DataFrame:
     """Per delivered file: distinct lines, kept lines, lines without a time, rollovers, time range.
 
-    ``kept_unique`` is the line scan and ``clean`` the clean-line table (manifest-listed files).
-    Each input is reduced to one row per file before the file-level joins.
+    ``clean`` is the clean-line table (manifest-listed files). Line counts come from one pass over
+    the delivered lines, reduced to (file, line, kept) before the shuffle; the clean lines are
+    reduced to one row per file before the file-level join.
     """
-    lines = log_lines.groupBy(*FILE_KEY).agg(F.count_distinct("line_no").alias("n_lines"))
-    kept = kept_unique.groupBy(*FILE_KEY).agg(F.count(F.lit(1)).alias("n_kept"))
+    msg = F.col("message")
+    per_line = log_lines.select(
+        *FILE_KEY, "line_no", ((msg != "") & ~msg.startswith("*")).cast("int").alias("_kept")
+    ).dropDuplicates([*FILE_KEY, "line_no"])
+    counts = per_line.groupBy(*FILE_KEY).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("_kept").alias("n_kept")
+    )
     cleaned = clean.groupBy(*FILE_KEY).agg(
         F.count_if(F.col("log_timestamp").isNull()).alias("_bad"),
         F.max("is_date_rollover").alias("_roll"),
         F.min("log_timestamp").alias("first_timestamp"),
         F.max("log_timestamp").alias("last_timestamp"),
     )
-    return (
-        lines.join(kept, FILE_KEY, "left")
-        .join(cleaned, FILE_KEY, "left")
-        .select(
-            *FILE_KEY,
-            "n_lines",
-            F.coalesce(F.col("n_kept"), F.lit(0)).cast("long").alias("n_kept"),
-            F.coalesce(F.col("_bad"), F.lit(0)).cast("long").alias("n_bad_time"),
-            F.coalesce(F.col("_roll"), F.lit(0)).cast("int").alias("n_rollovers"),
-            "first_timestamp",
-            "last_timestamp",
-        )
+    return counts.join(cleaned, FILE_KEY, "left").select(
+        *FILE_KEY,
+        "n_lines",
+        F.coalesce(F.col("n_kept"), F.lit(0)).cast("long").alias("n_kept"),
+        F.coalesce(F.col("_bad"), F.lit(0)).cast("long").alias("n_bad_time"),
+        F.coalesce(F.col("_roll"), F.lit(0)).cast("int").alias("n_rollovers"),
+        "first_timestamp",
+        "last_timestamp",
     )
 
 

@@ -557,9 +557,7 @@ def file_quality_audit(
 ) -> DataFrame:
     """Line counts, untimed lines, rollovers and time range per delivered file."""
     fleet = fleet or FleetLogs(spark, folder)
-    return audit.file_quality_audit(
-        fleet.tables.log_lines, lines.line_scan(fleet.tables.log_lines), fleet.clean
-    )
+    return audit.file_quality_audit(fleet.tables.log_lines, fleet.clean)
 
 
 def overlapping_files(
