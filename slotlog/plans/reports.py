@@ -69,7 +69,9 @@ def line_numbering(
     The count runs over (file, line chunk) buckets, so a client with a huge share of the lines is
     numbered by many tasks.
     """
-    scanned = line_scan(spark, folder, fleet=fleet).withColumn(
+    log_lines = (fleet or FleetLogs(spark, folder)).tables.log_lines
+    keys = lines.kept(log_lines).select("client_id", "log_file_name", "line_no").distinct()
+    scanned = keys.withColumn(
         "_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long")
     ).withColumn("_one", F.lit(1).cast("long"))
     numbered = running_sum(
