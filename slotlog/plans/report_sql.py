@@ -482,14 +482,6 @@ FROM (
 """
 )
 
-CREDIT_TOTALS = _q(
-    """
-SELECT client_id, folding_slot, sum(credits_attributed) AS total_credits,
-    count(*) AS n_credit_events
-FROM credit_events GROUP BY ALL
-"""
-)
-
 DAILY_NETWORK_USAGE = _q("SELECT * FROM daily_network")
 
 CUMULATIVE_USAGE_BY_SLOT = _q(
@@ -515,14 +507,6 @@ FROM (SELECT client_id, log_date, sum(total_usage_mib) AS daily_usage_mib
 """
 )
 
-DAILY_TRAFFIC = _q(
-    """
-SELECT client_id, folding_slot, network_direction, log_date,
-    COALESCE(sum(usage_mib), 0) AS usage_mib, count(*) AS n_transfers
-FROM transfer_events WHERE log_date IS NOT NULL GROUP BY ALL
-"""
-)
-
 UPLOADS_BY_SERVER = _q(
     r"""
 SELECT NULLIF(regexp_extract(t3, '\d+\.\d+\.\d+\.\d+'), '') AS ip_address, count(*) AS n_uploads,
@@ -595,13 +579,6 @@ SELECT client_id, log_date, debug_level, count(*) AS n FROM diagnostics GROUP BY
 """
 )
 
-DIAGNOSTICS_HOURLY = _q(
-    """
-SELECT client_id, date_trunc('hour', log_timestamp) AS window_start, debug_level, count(*) AS n
-FROM diagnostics WHERE log_timestamp IS NOT NULL GROUP BY ALL
-"""
-)
-
 REPEATED_DELIVERIES = """
 SELECT client_id, log_file_name, count(*) AS n_deliveries, min(received_at) AS first_received_at,
     max(received_at) AS last_received_at
@@ -812,8 +789,6 @@ SLOT_STATUS_LIVE_AND_ARCHIVE = (
     + _slot_status("both_clean")
 )
 
-SLOT_STATUS_LIVE = "WITH" + _LIVE + _slot_status("live_clean")
-
 CONNECTIONS_WITH_PROVIDER = _q(
     """
 , lookup AS (
