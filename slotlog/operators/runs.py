@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlog.functions import seconds_between, time_bucket
+from slotlog.operators.status import progress_percent
 from slotlog.operators.scan import bucket_or_last
 
 RUN_KEY = ["client_id", "folding_slot", "work_unit"]
@@ -44,9 +45,12 @@ def segment_runs(
     seconds since it; a gap over ``limit`` counts 0).
     """
     flag = F.col("progress_message").contains(END_MARK)
-    steps_flagged = steps.withColumn("end_flag", flag.cast("boolean")).withColumn(
-        "_flag", F.when(flag, 1).otherwise(0)
-    ).withColumn("_bucket", bucket_or_last(time_bucket("log_timestamp", bucket_seconds)))
+    steps_flagged = (
+        steps.withColumn("end_flag", flag.cast("boolean"))
+        .withColumn("_flag", F.when(flag, 1).otherwise(0))
+        .withColumn("_bucket", bucket_or_last(time_bucket("log_timestamp", bucket_seconds)))
+        .withColumn("_pct", progress_percent(F.col("progress_message")))
+    )
     df = steps_flagged
 
     in_bucket = Window.partitionBy(*RUN_KEY, "_bucket").orderBy(*_event_order())
@@ -54,6 +58,7 @@ def segment_runs(
     df = (
         df.withColumn("_flags_before", F.coalesce(F.sum("_flag").over(earlier), F.lit(0)))
         .withColumn("_prev_ts_in", F.lag("log_timestamp").over(in_bucket))
+        .withColumn("_prev_pct_in", F.lag("_pct").over(in_bucket))
         .withColumn("_prev_flags_in", F.lag("_flags_before").over(in_bucket))
         .withColumn("_first_in", F.row_number().over(in_bucket) == 1)
     )
@@ -66,6 +71,7 @@ def segment_runs(
         F.sum("_flag").alias("_flags"),
         F.max_by("log_timestamp", last_key).alias("_last_ts"),
         F.max_by("_flag", last_key).alias("_last_flag"),
+        F.max_by("_pct", last_key).alias("_last_pct"),
     )
     earlier_buckets = Window.partitionBy(*RUN_KEY).orderBy("_bucket")
     buckets = (
@@ -79,11 +85,12 @@ def segment_runs(
             ),
         )
         .withColumn("_carry_ts", F.lag("_last_ts").over(earlier_buckets))
+        .withColumn("_carry_pct", F.lag("_last_pct").over(earlier_buckets))
         .withColumn(
             "_carry_run",
             F.lag(F.col("_offset") + F.col("_flags") - F.col("_last_flag")).over(earlier_buckets),
         )
-        .select(*RUN_KEY, "_bucket", "_offset", "_carry_ts", "_carry_run")
+        .select(*RUN_KEY, "_bucket", "_offset", "_carry_ts", "_carry_run", "_carry_pct")
     )
 
     df = df.join(buckets, [*RUN_KEY, "_bucket"], "left")
@@ -92,6 +99,7 @@ def segment_runs(
         F.col("_first_in"), F.col("_carry_run")
     ).otherwise(F.col("_offset") + F.col("_prev_flags_in"))
     prev_ts = F.when(F.col("_first_in"), F.col("_carry_ts")).otherwise(F.col("_prev_ts_in"))
+    prev_pct = F.when(F.col("_first_in"), F.col("_carry_pct")).otherwise(F.col("_prev_pct_in"))
     gap = seconds_between("previous_step_timestamp", "log_timestamp")
     return (
         df.withColumn("run_number", run.cast("long"))
@@ -100,6 +108,8 @@ def segment_runs(
             F.concat_ws("-", "folding_slot", "work_unit", F.col("run_number").cast("string")),
         )
         .withColumn("previous_step_timestamp", F.when(prev_run == run, prev_ts))
+        .withColumn("progress_percent", F.col("_pct"))
+        .withColumn("previous_progress_percent", F.when(prev_run == run, prev_pct))
         .withColumn("step_time_diff", F.when(gap > limit, F.lit(0).cast("long")).otherwise(gap))
         .drop(
             "_flag",
@@ -111,6 +121,9 @@ def segment_runs(
             "_offset",
             "_carry_ts",
             "_carry_run",
+            "_pct",
+            "_prev_pct_in",
+            "_carry_pct",
         )
     )
 
@@ -169,6 +182,27 @@ def run_summary(segmented: DataFrame) -> DataFrame:
     )
 
 
+def progress_resets(segmented: DataFrame) -> DataFrame:
+    """Steps whose progress percent is below the previous step's in the same run.
+
+    Only a 100% line ends a run, so an abandoned job merges into the next one under the same
+    work-unit label; its trace is the progress dropping back between two steps of one run.
+    """
+    return segmented.filter(
+        F.col("progress_percent") < F.col("previous_progress_percent")
+    ).select(
+        "client_id",
+        "folding_slot",
+        "work_unit",
+        "work_id",
+        "log_file_name",
+        "line_no",
+        "log_timestamp",
+        "previous_progress_percent",
+        "progress_percent",
+    )
+
+
 def long_step_gaps(segmented: DataFrame, limit: int = DEFAULT_STEP_LIMIT) -> DataFrame:
     """Silences between consecutive steps of a run longer than ``limit`` seconds.
 

@@ -852,3 +852,20 @@ SELECT client_id, folding_slot, work_unit, work_id, previous_step_timestamp AS g
 FROM steps WHERE date_diff('second', previous_step_timestamp, log_timestamp) > 1000
 """
 )
+
+PROGRESS_RESETS = _q(
+    """
+, pct AS (
+    SELECT *, TRY_CAST(string_split_regex(progress_message, '[(%]')[2] AS DOUBLE) AS progress_percent
+    FROM runs
+), lagged_pct AS (
+    SELECT *, lag(progress_percent) OVER (
+        PARTITION BY client_id, work_id
+        ORDER BY log_timestamp ASC NULLS LAST, log_file_name, line_no) AS previous_progress_percent
+    FROM pct
+)
+SELECT client_id, folding_slot, work_unit, work_id, log_file_name, line_no, log_timestamp,
+    previous_progress_percent, progress_percent
+FROM lagged_pct WHERE progress_percent < previous_progress_percent
+"""
+)

@@ -208,6 +208,15 @@ def run_summary(spark: SparkSession, folder: str, fleet: FleetLogs | None = None
     return runs.run_summary(_shared(spark, folder, fleet).segmented)
 
 
+def progress_resets(
+    spark: SparkSession,
+    folder: str,
+    fleet: FleetLogs | None = None,
+) -> DataFrame:
+    """Steps whose progress dropped below the previous step of the same run."""
+    return runs.progress_resets(_shared(spark, folder, fleet).segmented)
+
+
 def long_step_gaps(
     spark: SparkSession,
     folder: str,

@@ -26,6 +26,7 @@ def test_runs_with_small_time_buckets(spark, odd_folder, bucket_seconds):
     segmented = runs.segment_runs(steps, bucket_seconds=bucket_seconds)
     assert diff_rows(runs.step_durations(segmented), odd_folder, S.STEP_DURATIONS) is None
     assert diff_rows(runs.run_segmentation(segmented), odd_folder, S.RUN_SEGMENTS) is None
+    assert diff_rows(runs.progress_resets(segmented), odd_folder, S.PROGRESS_RESETS) is None
 
 
 def test_line_numbering_with_small_chunks(spark, odd_folder):

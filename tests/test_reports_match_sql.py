@@ -67,6 +67,7 @@ REPORT_SQL = {
     "server_provider_report": S.PROVIDER_COUNTS,
     "file_clock_offsets": S.FILE_CLOCK_OFFSETS,
     "long_step_gaps": S.LONG_STEP_GAPS,
+    "progress_resets": S.PROGRESS_RESETS,
 }
 
 
