@@ -238,3 +238,25 @@ def test_top_k_keeps_ties(spark):
     df = spark.createDataFrame([(k, v) for k, v in zip("abcdef", [5, 5, 4, 4, 4, 1])], "k string, v long")
     got = {(r.k, r.rank) for r in top_k_with_ties(df, "v", 3).collect()}
     assert got == {("a", 1), ("b", 1), ("c", 3), ("d", 3), ("e", 3)}
+
+
+def test_hardware_changes_list_each_slot_with_several_descriptions(spark):
+    clean = clean_of(spark, {
+        ("c1", "log-20240301-100000.txt"): HEADER[:4] + [
+            "10:00:05:WU00:FS00:0xa7:     CPU: Example CPU 8-Core",
+            "10:00:06:WU01:FS01:0x22:     CPU: Example CPU 8-Core",
+        ],
+        ("c1", "log-20240309-100000.txt"): [
+            "10:00:00:   GPU 0: Bus:3 Slot:0 Func:0 ACME:7 Example GPU 990",
+            "10:00:00:Enabled folding slot 01: READY gpu:0:Example GPU 990",
+            "10:00:05:WU00:FS00:0xa7:     CPU: Ëxample CPU 16-Core",
+            "10:00:06:WU01:FS01:0x22:     CPU: Example CPU 8-Core",
+        ],
+    })
+    changes = hardware.hardware_changes(hardware_of(clean))
+    got = {(r.folding_slot, r.n_variants, tuple(r.processor_names)) for r in changes.collect()}
+    # Slot 00 changed CPU; slot 01 saw two GPU names for GPU 0 over time.
+    assert got == {
+        ("00", 2, ("Example CPU 8-Core", "Ëxample CPU 16-Core")),
+        ("01", 2, ("Example GPU 900", "Example GPU 990")),
+    }
