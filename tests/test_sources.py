@@ -49,3 +49,21 @@ def test_latest_capture_only_and_banner_date(spark):
     assert sorted(r.line_no for r in latest.collect()) == [1, 2, 3]
     raw = live.live_raw_lines(latest).collect()
     assert {str(r.log_date) for r in raw} == {"2024-04-30"} and {r.log_file_name for r in raw} == {"log.txt"}
+
+
+def test_live_capture_without_banner_has_no_date(spark):
+    from slotlog.operators import normalize
+
+    # Made-up capture that starts after its banner was lost.
+    rows = [
+        ("c2", "2024-05-01 00:00:00", 1, "22:00:00:WU00:FS00:Started FahCore on PID 1"),
+        ("c2", "2024-05-01 00:00:00", 2, "22:10:00:WU00:FS00:Downloading 1MiB"),
+    ]
+    df = spark.createDataFrame(rows, "client_id string, c string, line_no bigint, message string").select(
+        "client_id", F.col("c").cast("timestamp_ntz").alias("captured_at"), "line_no", "message"
+    )
+    raw = lines.kept(live.live_raw_lines(live.latest_live_capture(df))).drop("captured_at")
+    clean = normalize.clean_lines(raw).collect()
+    assert len(clean) == 2
+    assert all(r.log_date is None and r.log_timestamp is None for r in clean)
+    assert [r.log_time for r in sorted(clean, key=lambda r: r.line_no)] == ["22:00:00", "22:10:00"]
