@@ -260,3 +260,15 @@ def test_hardware_changes_list_each_slot_with_several_descriptions(spark):
         ("00", 2, ("Example CPU 8-Core", "Ëxample CPU 16-Core")),
         ("01", 2, ("Example GPU 900", "Example GPU 990")),
     }
+
+
+def test_silence_over_a_day_and_equal_times_are_not_rollovers(spark):
+    # 10:00 on day one, then (after a 30-hour silence) 16:00 on day three: only a forward step
+    # of six hours is visible, so no day is added; equal times are not steps either.
+    clean = clean_of(spark, {("c1", "log-20240301-100000.txt"): [
+        "10:00:00:a", "16:00:00:b", "16:00:00:c",
+    ]})
+    rows = as_dicts(clean, ["line_no"])
+    assert [r["is_date_rollover"] for r in rows] == [0, 0, 0]
+    assert [r["lagged_time_diff"] for r in rows] == [None, 21600, 0]
+    assert {r["log_date"] for r in rows} == {D(2024, 3, 1)}
