@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def free_name(df: DataFrame, base: str) -> str:
@@ -17,12 +18,20 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once a row, however often ``use`` refers to it.
+
+    A plain column would be worked out anew at each reference where the optimiser moves a filter.
+    """
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def materialised(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's checkpoint folder.
 
     The folder is shared by the cluster, so the rows survive lost executors. With
     ``spark.cleaner.referenceTracking.cleanCheckpoints`` Spark removes them once unused. Only
-    narrow tables (keys, hashes, counts) go through here, never texts.
+    narrow tables (keys, hashes, counts) and samples of bounded size go through here, never all texts.
     """
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():

@@ -223,3 +223,9 @@ def cut_repeats(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",), text: s
     found = repeated_places(long_enough.select(F.col(key).alias("key"), F.col(text).alias("text")), length)
     joined = keyed.join(found.select(F.col("key").alias(key), F.col("places").alias(places)), key, "left")
     return joined.select(*docs.columns, cut(text, places).alias("cut"))
+
+
+@F.arrow_udf("string")
+def whole_characters(data: pa.Array) -> pa.Array:
+    """UTF-8 bytes as text, without the parts of characters that were cut in two."""
+    return pa.array([None if one is None else one.decode(errors="ignore") for one in data.to_pylist()], pa.string())

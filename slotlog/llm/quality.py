@@ -12,13 +12,12 @@ combination of votes, of which there are three to the power of the number of rul
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotlog.llm.frames import materialised
+from slotlog.llm.frames import materialised, once
 
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
@@ -62,11 +61,6 @@ FIRST_SHARE = 0.2
 MOST_FALSE_ALARMS = 0.02
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def _repeat_words(windows: str, size: int) -> Column:
     """Words that lie in a window occurring more than once, from the hashes of all windows."""
     placed = F.array_sort(F.transform(windows, lambda rank, at: F.struct(rank.alias("rank"), at.alias("at"))))
@@ -75,7 +69,7 @@ def _repeat_words(windows: str, size: int) -> Column:
         rank = F.get(places, at)["rank"]
         return rank.eqNullSafe(F.get(places, at - 1)["rank"]) | rank.eqNullSafe(F.get(places, at + 1)["rank"])
 
-    repeated = _once(placed, lambda p: F.transform(F.filter(p, lambda one, at: is_repeated(p, at)), lambda one: one["at"]))
+    repeated = once(placed, lambda p: F.transform(F.filter(p, lambda one, at: is_repeated(p, at)), lambda one: one["at"]))
     count = F.aggregate(
         F.sort_array(repeated),
         F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).alias("end")),

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotlog.llm.frames import materialised
+
 _WORD = re.compile(r"\w+")
 PREFIXES = (4, 5, 6)
 
@@ -70,8 +72,13 @@ def _telling_features(rows: DataFrame, limit: int, chance: float) -> dict[str, f
     if not total.get(1) or not total.get(0):
         return {}
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0)))
-    starts = [F.transform(F.filter(words, lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("-"))) for n in PREFIXES]
-    seen = rows.select("toxic", F.explode(F.array_distinct(F.concat(words, *starts))).alias("feature"))
+
+    def starts(size: int) -> Column:
+        longer = F.filter(words, lambda word: F.length(word) > size)
+        return F.transform(longer, lambda word: F.concat(F.substring(word, 1, size), F.lit("-")))
+
+    features = F.array_distinct(F.concat(words, *(starts(size) for size in PREFIXES)))
+    seen = rows.select("toxic", F.explode(features).alias("feature"))
     counts = seen.groupBy("feature").agg(F.sum("toxic").alias("bad"), F.count("*").alias("docs"))
     good = F.col("docs") - F.col("bad")
     odds = F.log((F.col("bad") + 0.5) / (total[1] + 1)) - F.log((good + 0.5) / (total[0] + 1))
@@ -79,7 +86,7 @@ def _telling_features(rows: DataFrame, limit: int, chance: float) -> dict[str, f
     rate, usual = F.col("bad") / F.col("docs"), total[1] / (total[0] + total[1])
     evidence = F.col("bad") * F.log(rate / usual) + F.when(good > 0, good * F.log((1 - rate) / (1 - usual))).otherwise(0)
     best = (
-        counts.where((F.col("bad") > 0) & (good <= 0.05 * F.col("bad")))
+        counts.where((F.col("bad") > 0) & (good <= 0.01 * F.col("bad")))
         .select("feature", odds.alias("odds"), evidence.alias("evidence"))
         .where(F.col("evidence") > -math.log(chance))
         .orderBy(F.desc("evidence"), "feature")
@@ -89,7 +96,9 @@ def _telling_features(rows: DataFrame, limit: int, chance: float) -> dict[str, f
 
 
 def fit_toxicity_model(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
+    doc_id: str = "doc_id",
     text: str = "text",
     toxic: str = "toxic",
     sample_docs: int = 20_000,
@@ -97,16 +106,18 @@ def fit_toxicity_model(
     chance: float = 1e-7,
     seed: int = 11,
 ) -> ToxicityModel:
-    """A field trained on documents labelled 1 (toxic) or 0; other rows teach nothing.
+    """A field trained on the texts of documents that ``labels`` marks as toxic (1) or clean (0).
 
-    It learns from a random choice of about ``sample_docs`` documents, or all if there are fewer, and
-    keeps at most ``max_features`` features, whose share of toxic documents has less than ``chance`` to
-    come about by accident.
-    Without both kinds of documents the model finds nothing toxic.
+    It learns from a random choice of about ``sample_docs`` labelled documents, or all if there are fewer,
+    and keeps at most ``max_features`` features, whose share of toxic documents has less than ``chance`` to
+    come about by accident. Null labels and texts teach nothing. Without both kinds of documents the model
+    finds nothing toxic.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    share = sample_docs / max(rows.count(), 1)
-    rows = rows.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < share * (1 << 30))
+    marks = labels.select(F.col(doc_id).alias("id"), F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    share = sample_docs / max(marks.count(), 1)
+    marks = marks.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 30)) < share * (1 << 30))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text is not null")
+    rows = materialised(texts.join(marks, "id").select("toxic", "text"))
     telling = _telling_features(rows, max_features, chance)
     if not telling:
         return ToxicityModel({}, -20.0, np.zeros((2, 2)))
