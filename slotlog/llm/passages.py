@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlog.llm.frames import free_name, materialised, row_blocks, utf8_parts
@@ -225,7 +225,12 @@ def cut_repeats(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",), text: s
     return joined.select(*docs.columns, cut(text, places).alias("cut"))
 
 
-@F.arrow_udf("string")
-def whole_characters(data: pa.Array) -> pa.Array:
+def whole_characters(data: str | Column) -> Column:
     """UTF-8 bytes as text, without the parts of characters that were cut in two."""
-    return pa.array([None if one is None else one.decode(errors="ignore") for one in data.to_pylist()], pa.string())
+
+    @F.arrow_udf("string")
+    def decode(values: pa.Array) -> pa.Array:
+        texts = [None if value is None else value.decode(errors="ignore") for value in values.to_pylist()]
+        return pa.array(texts, pa.string())
+
+    return decode(data)
