@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,6 +37,10 @@ def materialised(df: DataFrame) -> DataFrame:
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    # Shuffle files go when the driver collects the garbage of finished steps; long before it would by
+    # itself, they could fill the disks.
+    gc.collect()
+    context._jvm.System.gc()
     return df.checkpoint()
 
 

@@ -73,8 +73,8 @@ def fit_language_model(
     labelled: DataFrame,
     text: str = "text",
     lang: str = "lang",
-    sample_bytes: int = 3_000_000,
-    max_grams: int = 500_000,
+    sample_bytes: int = 2_000_000,
+    max_grams: int = 150_000,
     seed: int = 7,
 ) -> LanguageModel:
     """Context trees of every language in ``labelled``.
@@ -117,7 +117,7 @@ def _flatten(lang: np.ndarray, gram: np.ndarray, n: np.ndarray) -> LanguageModel
     symbol = byte_class[gram & 255].astype(np.int64)
     context = np.zeros_like(gram)
     state = np.zeros(width**3, np.int32)
-    lower = np.full((1, width, len(languages)), 1 / 256)
+    lower = np.full((1, width, len(languages)), 1 / 256, np.float32)
     tables, parents, made = [], np.zeros(len(gram), np.int64), 0
     for order in range(4):
         if order:
@@ -125,7 +125,7 @@ def _flatten(lang: np.ndarray, gram: np.ndarray, n: np.ndarray) -> LanguageModel
         known, node = np.unique(context, return_inverse=True)
         parent = np.zeros(len(known), np.int64)
         parent[node] = parents
-        count = np.zeros((len(known), width, len(languages)))
+        count = np.zeros((len(known), width, len(languages)), np.float32)
         np.add.at(count, (node, symbol, lang), n)
         count[:, 0] = 0
         shorter = lower[parent]
@@ -133,14 +133,14 @@ def _flatten(lang: np.ndarray, gram: np.ndarray, n: np.ndarray) -> LanguageModel
         total, kinds = count.sum(1, keepdims=True), here.sum(1, keepdims=True)
         left = np.where(here, 0, shorter)
         left_sum = left.sum(1, keepdims=True) + left[:, :1] * (unseen_bytes - 1)
-        escaped = kinds / np.maximum(total + kinds, 1) * left / np.maximum(left_sum, 1e-300)
+        escaped = kinds / np.maximum(total + kinds, 1) * left / np.maximum(left_sum, 1e-30)
         lower = np.where(total > 0, np.where(here, count / np.maximum(total + kinds, 1), escaped), shorter)
         tables.append(lower)
         inner = width**order
         grid = state.reshape(-1, inner)
         grid[:, known] = made + np.arange(len(known))
         parents, made = node, made + len(known)
-    bits = -np.log2(np.maximum(np.concatenate(tables), 1e-300)).astype(np.float32)
+    bits = -np.log2(np.maximum(np.concatenate(tables), 1e-30)).astype(np.float32)
     return LanguageModel(tuple(map(str, languages)), byte_class, state, bits)
 
 

@@ -111,22 +111,24 @@ def _text_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
                 yield pa.RecordBatch.from_pydict({**found, "key": keys[row], "region": np.zeros_like(row)}, _PIECES)
 
 
-def _compare(pieces: DataFrame) -> DataFrame:
-    """The pieces that are repeated as a whole, or may hold repeated strings: ``repeated``, ``open``.
+def _compare(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pieces that are repeated as a whole, and those that may still hold repeated strings.
 
     A piece stands for the strings starting from ``first`` to ``last``. ``core`` ranks bytes that all
     of these share, ``full`` all bytes they cover. A piece with a core of its own holds no repeat and
-    drops out. Of pieces with equal bytes one stays open as a witness for others with that core.
+    drops out. Where cores are equal but not all pieces are, those without an equal stay open, and of
+    equal ones one does, as a witness for the others.
     """
-    place = F.struct("key", "first")
-    kinds = pieces.groupBy("core", "full").agg(F.count("*").alias("n"), F.min(place).alias("witness"))
-    cores = kinds.groupBy("core").agg(F.count("*").alias("kinds"))
-    known = kinds.join(cores, "core").where("n > 1 or kinds > 1")
-    is_open = (F.col("kinds") > 1) & (F.col("witness") == place)
-    compared = pieces.join(known, ["core", "full"]).select(
-        "key", "region", "first", "last", "anchor", (F.col("n") > 1).alias("repeated"), is_open.alias("open")
-    )
-    return materialised(compared.where("repeated or open"))
+    ends = F.min("full").alias("low"), F.max("full").alias("high")
+    cores = pieces.groupBy("core").agg(F.count("*").alias("n"), *ends).where("n > 1")
+    shared = materialised(pieces.join(cores, "core").select(*pieces.columns, (F.col("low") != F.col("high")).alias("mixed")))
+    mixed, place = shared.where("mixed"), F.struct("key", "first")
+    kinds = mixed.groupBy("core", "full").agg(F.count("*").alias("n"), F.min(place).alias("witness"))
+    is_open = (F.col("witness") == place).alias("open")
+    columns = "key", "region", "first", "last", "anchor"
+    compared = materialised(mixed.join(kinds, ["core", "full"]).select(*columns, (F.col("n") > 1).alias("repeated"), is_open))
+    repeated = shared.where("not mixed").select(*columns).union(compared.where("repeated").select(*columns))
+    return repeated, compared.where("open").select(*columns)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -176,15 +178,14 @@ def repeated_places(rows: DataFrame, length: int) -> DataFrame:
     all strings starting from its ``first`` to its ``last`` byte.
     """
     pieces, regions = ", ".join(f"{f.name} long" for f in _PIECES), "key long, region long, anchor long, bytes binary"
-    found = _compare(rows.mapInArrow(lambda b: _text_stretches(b, length), pieces))
-    repeated = found.where("repeated")
+    repeated, still_open = _compare(rows.mapInArrow(lambda b: _text_stretches(b, length), pieces))
     source = rows.select("key", F.lit(0).cast("long").alias("region"), F.col("text").cast("binary").alias("bytes"))
     for size in (8, 1):
-        places = _places(found.where("open"), "key", "region")
-        held = source.join(places, ["key", "region"]).select("key", "region", "bytes", "places")
+        held = source.join(_places(still_open, "key", "region"), ["key", "region"])
+        held = held.select("key", "region", "bytes", "places")
         source = materialised(held.mapInArrow(lambda b: _cut(b, length), regions))
-        found = _compare(source.mapInArrow(lambda b, s=size: _cells(b, length, s), pieces))
-        repeated = repeated.union(found.where("repeated"))
+        more, still_open = _compare(source.mapInArrow(lambda b, s=size: _cells(b, length, s), pieces))
+        repeated = repeated.union(more)
     return materialised(_places(repeated, "key"))
 
 
