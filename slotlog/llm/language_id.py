@@ -116,31 +116,31 @@ def _flatten(lang: np.ndarray, gram: np.ndarray, n: np.ndarray) -> LanguageModel
 
     symbol = byte_class[gram & 255].astype(np.int64)
     context = np.zeros_like(gram)
-    state = np.zeros(width**3, np.int32)
-    lower = np.full((1, width, len(languages)), 1 / 256, np.float32)
-    tables, parents, made = [], np.zeros(len(gram), np.int64), 0
+    orders, state, made = [], np.zeros(width**3, np.int32), 0
     for order in range(4):
         if order:
             context = context + byte_class[(gram >> (8 * order)) & 255].astype(np.int64) * width ** (order - 1)
         known, node = np.unique(context, return_inverse=True)
-        parent = np.zeros(len(known), np.int64)
-        parent[node] = parents
-        count = np.zeros((len(known), width, len(languages)), np.float32)
-        np.add.at(count, (node, symbol, lang), n)
-        count[:, 0] = 0
-        shorter = lower[parent]
-        here = count > 0
-        total, kinds = count.sum(1, keepdims=True), here.sum(1, keepdims=True)
-        left = np.where(here, 0, shorter)
-        left_sum = left.sum(1, keepdims=True) + left[:, :1] * (unseen_bytes - 1)
-        escaped = kinds / np.maximum(total + kinds, 1) * left / np.maximum(left_sum, 1e-30)
-        lower = np.where(total > 0, np.where(here, count / np.maximum(total + kinds, 1), escaped), shorter)
-        tables.append(lower)
-        inner = width**order
-        grid = state.reshape(-1, inner)
-        grid[:, known] = made + np.arange(len(known))
-        parents, made = node, made + len(known)
-    bits = -np.log2(np.maximum(np.concatenate(tables), 1e-30)).astype(np.float32)
+        state.reshape(-1, width**order)[:, known] = made + np.arange(len(known))
+        orders.append((len(known), node))
+        made += len(known)
+
+    bits = np.zeros((made, width, len(languages)), np.float32)
+    for number in range(len(languages)):  # one at a time, to need little memory
+        own, lower, parents, row = lang == number, np.full((1, width), 1 / 256), np.zeros(len(gram), np.int64), 0
+        for size, node in orders:
+            parent = np.zeros(size, np.int64)
+            parent[node] = parents
+            count = np.zeros((size, width))
+            np.add.at(count, (node[own], symbol[own]), n[own])
+            count[:, 0] = 0
+            total, kinds = count.sum(1, keepdims=True), (count > 0).sum(1, keepdims=True)
+            shorter = lower[parent]
+            left = np.where(count > 0, 0, shorter)
+            escape = kinds / np.maximum(total + kinds, 1) / np.maximum(left.sum(1, keepdims=True) + left[:, :1] * (unseen_bytes - 1), 1e-30)
+            lower = np.where(total > 0, count / np.maximum(total + kinds, 1) + escape * left, shorter)
+            bits[row : row + size, :, number] = -np.log2(np.maximum(lower, 1e-30))
+            parents, row = node, row + size
     return LanguageModel(tuple(map(str, languages)), byte_class, state, bits)
 
 
