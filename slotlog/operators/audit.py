@@ -45,7 +45,7 @@ def late_deliveries(log_files: DataFrame, bucket_seconds: int = 7 * SECONDS_PER_
     For file A the earliest first receipt among the client's files named strictly later is a
     suffix minimum in name-time order; A is late when that minimum precedes A's own first receipt,
     and ``lateness_seconds`` is the difference. The suffix minimum is split into name-time buckets
-    (a range frame inside each bucket, a small per-bucket table across buckets), so a client with a
+    (a running minimum from the latest name on inside each bucket, a small per-bucket table across buckets), so a client with a
     very large number of files is not held in one task.
     """
     files = (
@@ -57,8 +57,8 @@ def late_deliveries(log_files: DataFrame, bucket_seconds: int = 7 * SECONDS_PER_
     )
     in_bucket = (
         Window.partitionBy("client_id", "_bucket")
-        .orderBy("_name_s")
-        .rangeBetween(1, Window.unboundedFollowing)
+        .orderBy(F.desc("_name_s"))
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     files = files.withColumn("_later_in", F.min("first_received_at").over(in_bucket))
     buckets = files.groupBy("client_id", "_bucket").agg(F.min("first_received_at").alias("_bmin"))

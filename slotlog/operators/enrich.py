@@ -22,7 +22,10 @@ PROVIDER_COLUMNS = ["status", "isp", "org", "country", "city", "as_name"]
 
 def parse_responses(ip_responses: DataFrame) -> DataFrame:
     """One row per address with the lookup fields; invalid or null JSON gives nulls."""
-    info = F.from_json("response_json", RESPONSE_SCHEMA, {"mode": "PERMISSIVE"})
+    # As the only element of an array, a response with anything before or behind its object is invalid.
+    listed = F.concat(F.lit("["), "response_json", F.lit("]"))
+    parsed = F.from_json(listed, T.ArrayType(RESPONSE_SCHEMA), {"allowSingleQuotes": "false"})
+    info = F.when(F.size(parsed) == 1, F.get(parsed, 0))
     return ip_responses.select(
         "ip_address",
         info["status"].alias("status"),

@@ -37,3 +37,9 @@ def test_lookup_fields_for_dirty_responses(spark):
     tally = {(r.isp, r.org): r.n for r in enrich.server_provider_report(
         enrich.connection_enrichment(connections, responses)).collect()}
     assert tally[(None, None)] == 6 and tally[("Acme", "")] == 1
+
+
+def test_only_one_valid_json_object_counts_as_a_response(spark):
+    texts = ["{'isp':'A'}", '{"isp":"B"} trailing', '{"isp":"C"},{"isp":"D"}', '[{"isp":"E"}]', '{"isp":"F"', "", '{"isp":"G"}']
+    table = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "ip_address string, response_json string")
+    assert [r.isp for r in enrich.parse_responses(table).orderBy("ip_address").collect()] == [None] * 6 + ["G"]

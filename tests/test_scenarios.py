@@ -215,6 +215,14 @@ def test_missing_dates_in_uptime_are_zero(spark):
     assert sum(r["total_log_duration"] for r in rows[1:-1]) == 0
 
 
+def test_first_date_counts_events_of_unknown_credit(spark):
+    rows = [("c1", "00", "2024-03-05", 10.0), ("c1", "01", "2024-03-02", None), ("c1", "00", "2024-03-06", 20.0)]
+    ev = spark.createDataFrame(rows, "client_id string, folding_slot string, log_date string, credits_attributed double")
+    ev = ev.withColumn("log_date", ev.log_date.cast("date"))
+    (row,) = credits.credit_summary(ev).collect()
+    assert (str(row.first_date), row.total_credits_attributed, row.mean_credits_attributed) == ("2024-03-02", 30.0, 15.0)
+
+
 def test_credit_summary_and_all_slots(spark):
     clean = clean_of(spark, {("c1", "log-20240301-100000.txt"): [
         "10:00:00:WU00:FS00:Final credit estimate, 100.00 points",

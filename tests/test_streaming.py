@@ -57,6 +57,20 @@ def test_archive_loader_counts_each_file_once(spark, scratch):
     assert published.filter(F.col("load_batch") == 1).count() == 1
 
 
+def test_files_split_over_batches_load_in_full(spark, scratch):
+    rollups = [archive.CREDIT_TOTALS, archive.DAILY_TRAFFIC, archive.HOURLY_DIAGNOSTICS]
+    whole = archive.ArchiveLoader(os.path.join(scratch, "whole"), rollups)
+    whole(_batch(spark, FILES), 0)
+    split = archive.ArchiveLoader(os.path.join(scratch, "split"), rollups)
+    for number, line in enumerate((3, 1, 1, 2)):  # out of order, one part sent twice
+        split(_batch(spark, FILES).filter(F.col("line_no") == line), number)
+    split(_batch(spark, FILES).filter("line_no = 2"), 3)  # the last batch replayed
+    assert _sorted(archive.read_clean_table(spark, split.root)) == _sorted(archive.read_clean_table(spark, whole.root))
+    for rollup in rollups:
+        totals = [_sorted(archive.read_rollup(spark, loader.root, rollup)) for loader in (split, whole)]
+        assert totals[0] == totals[1]
+
+
 CAPTURE = [
     "****** Log Started 2024-04-30T22:00:00Z ******",
     "22:00:00:   GPU 0: Bus:3 Slot:0 Func:0 ACME:7 Example GPU 900",
