@@ -84,23 +84,22 @@ def parse_arc(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
         at = end
 
 
+def _arc_rows(name: str, data: bytes) -> Iterator[tuple]:
+    """The columns of each record of an ARC file; identifiers follow from its name and their place in it."""
+    for at, header, block in parse_arc(data):
+        http, payload = _split_http(block)
+        d = (header["date"] + "00000101000000"[len(header["date"]) :])[:14]
+        date = f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
+        record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{at}')}>"
+        yield record_id, header["url"], header["ip"], date, header["type"], http, payload, _digest(payload), _digest(block)
+
+
 def _arc_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per record of the ARC files given by path and content."""
     for batch in batches:
         for path, content in zip(batch.column(0), batch.column(1)):
-            name, rows, size = path.as_py().rsplit("/", 1)[-1], [], 0
-            for at, header, block in parse_arc(_unpacked(content.as_py())):
-                http, payload = _split_http(block)
-                d = (header["date"] + "00000101000000"[len(header["date"]) :])[:14]
-                date = f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
-                record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{at}')}>"
-                rows.append((record_id, header["url"], header["ip"], date, header["type"], http, payload, _digest(payload), _digest(block)))
-                size += len(block)
-                if size > 1 << 24:
-                    yield pa.RecordBatch.from_pydict(dict(zip(_RECORDS.names, zip(*rows))), _RECORDS)
-                    rows, size = [], 0
-            if rows:
-                yield pa.RecordBatch.from_pydict(dict(zip(_RECORDS.names, zip(*rows))), _RECORDS)
+            name = path.as_py().rsplit("/", 1)[-1]
+            yield from _batches(_arc_rows(name, _unpacked(content.as_py())), _RECORDS)
 
 
 def _ddl(schema: pa.Schema) -> str:
@@ -158,21 +157,36 @@ def convert_arc(spark: SparkSession, arc_folder: str, warc_folder: str, latest:
     rows.select(record).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(warc_folder)
 
 
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows in batches of about 16 MB."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(value) for value in row if value)
+        if size > 1 << 24:
+            yield pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*held))), schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*held))), schema)
+
+
+def _parse_warc(data: bytes) -> Iterator[tuple]:
+    """The columns of each record of a WARC file."""
+    at, names = 0, ("warc-record-id", "warc-type", "warc-refers-to", "warc-target-uri", "warc-date")
+    while (at := data.find(b"WARC/", at)) >= 0:
+        end = data.index(b"\r\n\r\n", at) + 4
+        pairs = (line.split(": ", 1) for line in data[at:end].decode("utf-8", "replace").split("\r\n")[1:] if line)
+        header = {name.lower(): value for name, value in pairs}
+        at = end + int(header["content-length"])
+        digest = header.get("warc-payload-digest", "").removeprefix("sha1:")
+        yield (*map(header.get, names), digest, *_split_http(data[end:at]))
+
+
 def _warc_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per record of the WARC files given by content."""
     for batch in batches:
         for content in batch.column(0):
-            data, at = _unpacked(content.as_py()), 0
-            while (at := data.find(b"WARC/", at)) >= 0:
-                end = data.index(b"\r\n\r\n", at) + 4
-                pairs = (line.split(": ", 1) for line in data[at:end].decode("utf-8", "replace").split("\r\n")[1:] if line)
-                header = {name.lower(): value for name, value in pairs}
-                at = end + int(header["content-length"])
-                http, payload = _split_http(data[end:at])
-                names = "warc-record-id", "warc-type", "warc-refers-to", "warc-target-uri", "warc-date"
-                digest = header.get("warc-payload-digest", "").removeprefix("sha1:")
-                row = [*map(header.get, names), digest, http, payload]
-                yield pa.RecordBatch.from_pydict({n: [v] for n, v in zip(_WARC.names, row)}, _WARC)
+            yield from _batches(_parse_warc(_unpacked(content.as_py())), _WARC)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
