@@ -35,7 +35,7 @@ class _Counter(dict):
         self.encode = tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, piece: str) -> int:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         count = self[piece] = len(self.encode(piece))
         return count
@@ -137,12 +137,17 @@ class CountTree:
             "tokens": [n for _, tokens in self.blocks for n in tokens],
             "blocks": [len(chars) for chars, _ in self.blocks],
         }
-        packed = {name: np.array(values, np.uint32).tobytes() for name, values in columns.items()}
-        return {"n_tokens": self.n_tokens, **packed}
+        packed = {name: np.array(values, np.uint32) for name, values in columns.items()}
+        for name in ("chars", "tokens"):  # in as few bytes each as the largest needs
+            packed[name] = packed[name].astype(np.min_scalar_type(packed[name].max(initial=0)))
+        return {"n_tokens": self.n_tokens, **{name: values.tobytes() for name, values in packed.items()}}
 
     @staticmethod
     def unpacked(row: dict[str, bytes]) -> CountTree:
-        return CountTree(*(np.frombuffer(row[name], np.uint32).tolist() for name in ("chars", "tokens", "blocks")))
+        sizes = np.frombuffer(row["blocks"], np.uint32).tolist()
+        pieces = max(sum(sizes), 1)
+        chars, tokens = (np.frombuffer(row[n], f"<u{len(row[n]) // pieces or 1}").tolist() for n in ("chars", "tokens"))
+        return CountTree(chars, tokens, sizes)
 
 
 def count_tokens(text: str | Column, ranks_path: str) -> Column:

@@ -192,6 +192,9 @@ def test_edited_counts_equal_a_new_count():
             new = "".join(random.choices(parts, k=random.randint(0, 4)))
             text, _ = tree.edit(text, random.randint(0, len(text) + 3), random.randint(0, 20), new, counter)
             assert tree.n_tokens == len(counter.encode(text))
+            tree = token_counts.CountTree.unpacked(tree.packed())
+    long = token_counts.CountTree.of("a" * 70_000 + " b", counter)
+    assert token_counts.CountTree.unpacked(long.packed()).blocks == long.blocks
 
 
 @pytest.mark.parametrize("version", [1, 2])
