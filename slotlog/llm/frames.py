@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import gc
+import re
+import tempfile
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,6 +29,21 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors share.
+
+    A session on one machine that has none gets a new temporary folder; a cluster must name one in
+    ``spark.checkpoint.dir``.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="run-"))
+    return context.getCheckpointDir()
+
+
 def materialised(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's checkpoint folder.
 
@@ -35,8 +52,7 @@ def materialised(df: DataFrame) -> DataFrame:
     narrow tables (keys, hashes, counts) and samples of bounded size go through here, never all texts.
     """
     context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    shared_folder(df.sparkSession)
     # Shuffle files go when the driver collects the garbage of finished steps; long before it would by
     # itself, they could fill the disks.
     gc.collect()
