@@ -189,4 +189,5 @@ def language_of(model: LanguageModel, text: str | Column) -> Column:
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits_per_byte"))
     if not model.languages:
         return unknown
+    predict = predict.asNondeterministic()  # keeps a later filter on the result from predicting every text twice
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), predict(text)).otherwise(unknown)
