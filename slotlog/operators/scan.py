@@ -59,3 +59,34 @@ def running_sum(
         .withColumn(out, F.col("_bucket_offset") + F.col("_local"))
         .drop("_local", "_bucket_offset")
     )
+
+
+# Buckets of a scan in file order; the second column comes from ``with_line_chunk``.
+FILE_BUCKETS = ["log_file_name", "_line_chunk"]
+
+
+def with_line_chunk(df: DataFrame, chunk_lines: int = 1_000_000) -> DataFrame:
+    """Add the chunk of its file that a line lies in, so that ``FILE_BUCKETS`` can bucket a scan."""
+    return df.withColumn("_line_chunk", F.floor(F.col("line_no") / chunk_lines).cast("long"))
+
+
+def last_earlier(df: DataFrame, keys: Sequence[str], values: dict[str, Column]) -> DataFrame:
+    """Add, for every name in ``values``, its last non-null value among earlier lines of the same ``keys``.
+
+    Lines are in file order: by file name, then by line number. ``df`` comes from ``with_line_chunk``.
+    """
+    rows = df.withColumns({f"_{name}_here": value for name, value in values.items()})
+    bucket = [*keys, *FILE_BUCKETS]
+    seen = [
+        F.max_by(f"_{n}_here", F.when(F.col(f"_{n}_here").isNotNull(), F.col("line_no"))).alias(f"_{n}_last")
+        for n in values
+    ]
+    before = Window.partitionBy(*keys).orderBy(*FILE_BUCKETS).rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(*bucket).agg(*seen).select(
+        *bucket, *[F.last(f"_{n}_last", ignorenulls=True).over(before).alias(f"_{n}_carried") for n in values]
+    )
+    in_bucket = Window.partitionBy(*bucket).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns({f"_{n}_own": F.last(f"_{n}_here", ignorenulls=True).over(in_bucket) for n in values})
+    return rows.join(carried, bucket, "left").select(
+        *df.columns, *[F.coalesce(f"_{n}_own", f"_{n}_carried").alias(n) for n in values]
+    )

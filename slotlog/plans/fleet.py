@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import types as T
 
-from slotlog.operators import events, hardware, normalize, runs, status, uptime
+from slotlog.operators import events, hardware, machines, normalize, runs, status, uptime
 from slotlog.plans.stored import store_once
 from slotlog.schemas import CLEAN, CLEAN_COLUMNS
 from slotlog.sources import lines, live
@@ -37,11 +37,16 @@ class FleetLogs:
         step_limit: int = runs.DEFAULT_STEP_LIMIT,
         clean_table: str | None = None,
         store_clean: bool = False,
+        with_live: bool = False,
+        by_machine: bool = False,
     ):
         """``clean_table`` names a clean table written by the archive load (partitioned by
         client); when given, reports start from it instead of cleaning the raw lines again.
         ``store_clean`` computes the clean lines once and reads them back (see
         :func:`slotlog.plans.stored.store_once`), for reports that use them in several branches.
+        ``with_live`` adds each client's newest live capture to the archived lines of every report;
+        ``by_machine`` treats each machine of a client as a client of its own (see
+        :func:`slotlog.operators.machines.by_machine`).
         """
         self.spark = spark
         self.tables = LogTables(spark, folder)
@@ -49,6 +54,8 @@ class FleetLogs:
         self.step_limit = step_limit
         self.clean_table = clean_table
         self.store_clean = store_clean
+        self.with_live = with_live
+        self.by_machine = by_machine
 
     # Archived lines -------------------------------------------------------------------------
     @cached_property
@@ -58,6 +65,12 @@ class FleetLogs:
 
     @cached_property
     def clean(self) -> DataFrame:
+        """The clean lines that the reports read."""
+        clean = self.live_and_archive if self.with_live else self.archived
+        return machines.by_machine(clean, self.tables.file_machines) if self.by_machine else clean
+
+    @cached_property
+    def archived(self) -> DataFrame:
         """The clean-line table of all archived, manifest-listed files."""
         if self.clean_table is not None:
             return read_clean_table(self.spark, self.clean_table)
@@ -120,7 +133,7 @@ class FleetLogs:
         if self.store_clean and self.clean_table is None:
             archived = normalize.clean_lines(self.listed_raw, self.chunk_lines)
             return store_once(archived.unionByName(self.live_clean), "clean-with-live")
-        return self.clean.unionByName(self.live_clean)
+        return self.archived.unionByName(self.live_clean)
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:

@@ -869,3 +869,257 @@ SELECT client_id, folding_slot, work_unit, work_id, log_file_name, line_no, log_
 FROM lagged_pct WHERE progress_percent < previous_progress_percent
 """
 )
+
+# Reports on machines, projects, servers and days -------------------------------------------------
+
+# Clean lines where the client id also names the machine of the file, after a separator.
+_BY_MACHINE = _CLEAN.replace(
+    "SELECT DISTINCT l.client_id, l.log_file_name, l.line_no, l.message",
+    "SELECT DISTINCT l.client_id || chr(1) || COALESCE(m.machine_id, '') AS client_id, l.log_file_name, l.line_no, l.message",
+).replace(
+    "WHERE l.message <> ''",
+    "LEFT JOIN file_machines AS m ON l.client_id = m.client_id AND l.log_file_name = m.log_file_name\n    WHERE l.message <> ''",
+)
+# Clean lines with each client's newest live capture as one more file.
+_WITH_LIVE = _CLEAN.replace("\nclean AS (", "\narchived AS (").replace(
+    "\nwork_units AS (",
+    _LIVE
+    + """, clean AS (
+    SELECT client_id, log_file_name, line_no, message, log_date, log_time, log_timestamp,
+        lagged_time_diff, is_date_rollover, t1, t2, t3, t4, t5, t6, t7, t8, t9, t10, t11, t12, t13
+    FROM archived UNION ALL SELECT * FROM live_clean
+),
+work_units AS (""",
+)
+
+STEPS_PER_HOUR_BY_CORE = _q(
+    r"""
+, counted AS (
+    SELECT *, TRY_CAST(regexp_extract(progress_message, 'Completed (\d+) out of (\d+) steps', 1) AS BIGINT) AS done,
+        TRY_CAST(regexp_extract(progress_message, 'Completed (\d+) out of (\d+) steps', 2) AS BIGINT) AS goal
+    FROM progress_steps
+),
+pairs AS (
+    SELECT core, done, goal, log_timestamp, lag(core) OVER w AS core0, lag(done) OVER w AS done0,
+        lag(goal) OVER w AS goal0, date_diff('second', lag(log_timestamp) OVER w, log_timestamp) AS seconds
+    FROM counted WHERE done IS NOT NULL AND goal IS NOT NULL
+    WINDOW w AS (PARTITION BY client_id, folding_slot, work_unit ORDER BY log_file_name, line_no)
+)
+SELECT core, CAST(sum(done - done0) AS BIGINT) AS completed_steps, sum(seconds) / 3600.0 AS processing_hours,
+    sum(done - done0) / NULLIF(sum(seconds) / 3600.0, 0) AS steps_per_hour
+FROM pairs WHERE core = core0 AND goal = goal0 AND done >= done0 AND seconds BETWEEN 0 AND 1000
+GROUP BY core
+"""
+)
+
+REMAINING_HOURS = (
+    "WITH"
+    + _LIVE
+    + r""", starts AS (
+    SELECT client_id, substr(t2, 3) AS folding_slot, t1 AS work_unit, log_timestamp AS work_start, line_no AS from_line
+    FROM live_clean WHERE regexp_matches(t2, 'FS\d') AND contains(t3, 'Started FahCore on PID')
+    QUALIFY row_number() OVER (PARTITION BY client_id, folding_slot ORDER BY line_no DESC) = 1
+),
+steps AS (
+    SELECT s.client_id, s.folding_slot, l.line_no, l.log_timestamp,
+        TRY_CAST(string_split_regex(l.t4, '[(%]')[2] AS DOUBLE) AS pct
+    FROM starts AS s JOIN live_clean AS l ON l.client_id = s.client_id AND substr(l.t2, 3) = s.folding_slot
+        AND l.t1 = s.work_unit AND l.line_no > s.from_line
+    WHERE starts_with(l.t3, '0x') AND contains(l.t4, 'Completed')
+),
+ends AS (
+    SELECT client_id, folding_slot, arg_min(struct_pack(pct, t := log_timestamp), line_no) AS a,
+        arg_max(struct_pack(pct, t := log_timestamp), line_no) AS b
+    FROM steps GROUP BY ALL
+)
+SELECT s.client_id, s.folding_slot, s.work_unit, s.work_start, b.pct AS slot_progress, b.t AS progress_timestamp,
+    CASE WHEN b.pct = 100 THEN 0.0 WHEN b.pct > a.pct AND b.t > a.t
+         THEN (100 - b.pct) / ((b.pct - a.pct) / (date_diff('second', a.t, b.t) / 3600.0)) END AS remaining_hours
+FROM starts AS s LEFT JOIN ends AS e ON s.client_id = e.client_id AND s.folding_slot = e.folding_slot
+"""
+)
+
+SERVER_SPEEDS = _q(
+    r"""
+, placed AS (
+    SELECT t.*,
+        (SELECT arg_max(struct_pack(ip := c.ip_address), c.line_no) FROM connection_events AS c
+         WHERE c.client_id = t.client_id AND c.log_file_name = t.log_file_name AND c.folding_slot = t.folding_slot
+           AND c.work_unit = t.work_unit AND c.line_no < t.line_no).ip AS ip_address,
+        (SELECT min(n.line_no) FROM transfer_events AS n
+         WHERE n.client_id = t.client_id AND n.log_file_name = t.log_file_name AND n.folding_slot = t.folding_slot
+           AND n.work_unit = t.work_unit AND n.line_no > t.line_no
+           AND n.network_direction = t.network_direction) AS next_line
+    FROM transfer_events AS t
+),
+completed AS (
+    SELECT p.client_id, p.log_file_name, p.line_no, min(w.line_no) AS done_line, arg_min(struct_pack(t := w.log_timestamp), w.line_no).t AS done_at
+    FROM placed AS p JOIN work_units AS w ON w.client_id = p.client_id AND w.log_file_name = p.log_file_name
+        AND w.folding_slot = p.folding_slot AND w.work_unit = p.work_unit AND w.line_no > p.line_no
+        AND (p.next_line IS NULL OR w.line_no < p.next_line)
+        AND contains(w.t3, CASE p.network_direction WHEN 'download' THEN 'Download complete' ELSE 'Upload complete' END)
+    GROUP BY ALL
+),
+moved AS (
+    SELECT p.*, c.done_line, date_diff('second', p.log_timestamp, c.done_at) AS seconds
+    FROM placed AS p LEFT JOIN completed AS c
+      ON p.client_id = c.client_id AND p.log_file_name = c.log_file_name AND p.line_no = c.line_no
+),
+speeds AS (
+    SELECT ip_address, network_direction, count(*) AS n_transfers, count(done_line) AS n_completed,
+        sum(usage_mib) FILTER (WHERE seconds >= 0 AND usage_mib IS NOT NULL)
+            / NULLIF(sum(seconds) FILTER (WHERE seconds >= 0 AND usage_mib IS NOT NULL), 0) AS mib_per_second
+    FROM moved GROUP BY ALL
+)
+SELECT s.ip_address, s.network_direction,
+    CASE WHEN json_valid(r.response_json) AND json_type(r.response_json) = 'OBJECT' THEN r.response_json ->> '$.isp' END AS isp,
+    s.n_transfers, s.n_completed, s.mib_per_second
+FROM speeds AS s LEFT JOIN ip_responses AS r ON s.ip_address = r.ip_address
+"""
+)
+
+CLIENT_DAYS = (
+    "WITH"
+    + _WITH_LIVE
+    + """, days AS (
+    SELECT client_id, CAST(unnest(generate_series(min(log_date), max(log_date), INTERVAL 1 DAY)) AS DATE) AS log_date
+    FROM clean GROUP BY client_id
+),
+c AS (SELECT client_id, log_date, sum(credits_attributed) AS credits FROM credit_events GROUP BY ALL),
+t AS (
+    SELECT client_id, log_date, sum(usage_mib) FILTER (WHERE network_direction = 'download') AS down,
+        sum(usage_mib) FILTER (WHERE network_direction = 'upload') AS up
+    FROM transfer_events GROUP BY ALL
+),
+p AS (
+    SELECT client_id, log_date, sum(total_processing_time) AS hours, count(DISTINCT folding_slot) AS n
+    FROM processing_time GROUP BY ALL
+),
+filled AS (
+    SELECT d.client_id, d.log_date, COALESCE(c.credits, 0) AS credits, COALESCE(t.down, 0) AS download_mib,
+        COALESCE(t.up, 0) AS upload_mib, COALESCE(u.total_log_duration / 3600.0, 0) AS log_hours,
+        COALESCE(p.hours, 0) AS processing_hours, COALESCE(p.n, 0) AS n_slots
+    FROM days AS d LEFT JOIN c USING (client_id, log_date) LEFT JOIN t USING (client_id, log_date)
+    LEFT JOIN daily_uptime AS u USING (client_id, log_date) LEFT JOIN p USING (client_id, log_date)
+)
+SELECT *, n_slots * log_hours - processing_hours AS idle_hours FROM filled
+"""
+)
+
+MACHINE_TOTALS = (
+    "WITH"
+    + _BY_MACHINE
+    + """, idle AS (
+    SELECT client_id, sum(total_active_hours) AS active,
+        100.0 * sum(total_idle_hours) / NULLIF(sum(total_log_hours), 0) AS idle_percentage
+    FROM utilisation GROUP BY ALL
+)
+SELECT split_part(f.client_id, chr(1), 1) AS client_id, NULLIF(split_part(f.client_id, chr(1), 2), '') AS machine_id,
+    f.n_files, COALESCE(c.credits, 0) AS total_credits, COALESCE(t.total_hours, 0) AS total_log_hours,
+    COALESCE(i.active, 0) AS total_active_hours, i.idle_percentage
+FROM (SELECT client_id, count(DISTINCT log_file_name) AS n_files FROM clean GROUP BY ALL) AS f
+LEFT JOIN (SELECT client_id, sum(credits_attributed) AS credits FROM credit_events GROUP BY ALL) AS c USING (client_id)
+LEFT JOIN total_uptime AS t USING (client_id) LEFT JOIN idle AS i USING (client_id)
+"""
+)
+
+ABANDONED_RUNS = (
+    "WITH"
+    + _BY_MACHINE
+    + r""", s AS (
+    SELECT *, contains(progress_message, '100%)') AS ended,
+        TRY_CAST(string_split_regex(progress_message, '[(%]')[2] AS DOUBLE) AS pct
+    FROM progress_steps
+),
+begun AS (
+    SELECT *, CASE WHEN lag(ended) OVER w OR lag(ended) OVER w IS NULL OR COALESCE(pct < lag(pct) OVER w, FALSE) THEN 1 ELSE 0 END AS begins,
+        date_diff('second', lag(log_timestamp) OVER w, log_timestamp) AS gap
+    FROM s WINDOW w AS (PARTITION BY client_id, folding_slot, work_unit ORDER BY log_file_name, line_no)
+),
+numbered AS (
+    SELECT *, sum(begins) OVER (PARTITION BY client_id, folding_slot, work_unit ORDER BY log_file_name, line_no) AS run
+    FROM begun
+),
+slot_lines AS (
+    SELECT client_id, folding_slot, log_file_name, line_no, FALSE AS error FROM s
+    UNION ALL
+    SELECT client_id, substr(folding_slot, 3), log_file_name, line_no, TRUE FROM diagnostics
+    WHERE debug_level = 'ERROR' AND starts_with(folding_slot, 'FS')
+),
+followed AS (
+    SELECT *, lead(error) OVER (PARTITION BY client_id, folding_slot ORDER BY log_file_name, line_no) AS failed FROM slot_lines
+),
+per_run AS (
+    SELECT n.client_id, n.folding_slot, n.work_unit, n.run, bool_or(n.ended) AS ended,
+        arg_max(COALESCE(f.failed, FALSE), (n.log_file_name, n.line_no)) AS failed,
+        sum(CASE WHEN begins = 0 AND gap BETWEEN 0 AND 1000 THEN gap ELSE 0 END) AS seconds
+    FROM numbered AS n JOIN followed AS f ON n.client_id = f.client_id AND n.log_file_name = f.log_file_name
+        AND n.line_no = f.line_no AND NOT f.error
+    GROUP BY ALL
+)
+SELECT split_part(client_id, chr(1), 1) AS client_id, folding_slot, count(*) AS n_runs,
+    count(*) FILTER (WHERE failed AND NOT ended) AS n_abandoned,
+    COALESCE(sum(seconds) FILTER (WHERE failed AND NOT ended), 0) / 3600.0 AS lost_hours
+FROM per_run GROUP BY ALL
+"""
+)
+
+PROJECT_TOTALS = (
+    "WITH"
+    + _BY_MACHINE
+    + r""", marked AS (
+    SELECT *,
+        last_value(CASE WHEN starts_with(t3, '0x') AND t4 = 'Project'
+            THEN struct_pack(p := TRY_CAST(regexp_extract(t5, '\d+') AS BIGINT)) END IGNORE NULLS) OVER w AS named,
+        last_value(CASE WHEN contains(t3, 'Downloading') THEN struct_pack(t := log_timestamp) END IGNORE NULLS) OVER w AS fetched
+    FROM work_units
+    WINDOW w AS (PARTITION BY client_id, folding_slot, work_unit ORDER BY log_file_name, line_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+results AS (
+    SELECT named.p AS project, date_diff('second', fetched.t, log_timestamp) AS seconds,
+        TRY_CAST(regexp_extract(t3, '\d+') AS DOUBLE) AS credits
+    FROM marked WHERE contains(t3, 'Final')
+)
+SELECT project, count(*) AS n_results, COALESCE(sum(credits), 0) AS total_credits,
+    median(seconds) FILTER (WHERE seconds >= 0) / 3600.0 AS median_turnaround_hours
+FROM results GROUP BY ALL
+"""
+)
+
+PROCESSOR_TOTALS = (
+    "WITH"
+    + _BY_MACHINE
+    + r""", file_gpus AS (
+    SELECT b.client_id, b.log_file_name, regexp_extract(b.t1, '\d+') AS folding_slot, substr(d.t6, 3) AS name
+    FROM clean AS b JOIN clean AS d ON b.client_id = d.client_id AND b.log_file_name = d.log_file_name
+        AND regexp_matches(d.t1, 'GPU \d') AND regexp_extract(d.t1, '\d+') = b.t3
+    WHERE contains(b.t2, 'READY gpu')
+),
+file_cpus AS (
+    SELECT client_id, log_file_name, folding_slot, trim(t5) AS name FROM work_units
+    WHERE trim(t4) = 'CPU' AND NOT contains(trim(t5), '0x00000000000000000000000000000000')
+),
+found AS (
+    SELECT client_id, log_file_name, folding_slot, count(DISTINCT name) FILTER (WHERE gpu) AS gpus,
+        count(DISTINCT name) FILTER (WHERE NOT gpu) AS cpus, max(name) FILTER (WHERE gpu) AS gpu_name,
+        max(name) FILTER (WHERE NOT gpu) AS cpu_name
+    FROM (SELECT *, TRUE AS gpu FROM file_gpus UNION ALL SELECT *, FALSE FROM file_cpus) GROUP BY ALL
+),
+processors AS (
+    SELECT client_id, log_file_name, folding_slot,
+        CASE WHEN gpus = 1 THEN gpu_name WHEN gpus = 0 AND cpus = 1 THEN cpu_name END AS processor_name,
+        CASE WHEN gpus = 1 THEN 'GPU' WHEN gpus = 0 AND cpus = 1 THEN 'CPU' END AS processor_type
+    FROM found
+),
+amounts AS (
+    SELECT client_id, log_file_name, folding_slot, credits_attributed AS credits, NULL AS seconds FROM credit_events
+    UNION ALL
+    SELECT client_id, log_file_name, folding_slot, NULL, step_time_diff FROM step_durations
+)
+SELECT processor_name, processor_type, COALESCE(sum(credits), 0) AS total_credits,
+    COALESCE(sum(seconds), 0) / 3600.0 AS processing_hours,
+    COALESCE(sum(credits), 0) / NULLIF(COALESCE(sum(seconds), 0) / 3600.0, 0) AS credits_per_hour
+FROM amounts LEFT JOIN processors USING (client_id, log_file_name, folding_slot) GROUP BY ALL
+"""
+)

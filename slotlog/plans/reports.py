@@ -17,8 +17,10 @@ from slotlog.operators import (
     enrich,
     events,
     hardware,
+    machines,
     network,
     normalize,
+    performance,
     runs,
     status,
     uptime,
@@ -598,3 +600,53 @@ def diagnostics_daily_counts(
 ) -> DataFrame:
     """Warning and error lines per client, date and level."""
     return audit.diagnostics_daily_counts((fleet or FleetLogs(spark, folder)).diagnostics)
+
+
+# Machines, projects, servers and days ----------------------------------------------------------
+
+
+def core_throughput(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
+    """Simulation steps done per hour of processing, per core type."""
+    return performance.core_throughput((fleet or FleetLogs(spark, folder)).steps)
+
+
+def completion_forecast(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
+    """Hours that each slot's current job still needs, from the newest live logs."""
+    live = (fleet or FleetLogs(spark, folder)).live_clean
+    return performance.completion_forecast(events.work_unit_lines(live), events.progress_steps(live))
+
+
+def server_speed_report(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
+    """Speed and completion of transfers per work server and direction."""
+    f = fleet or FleetLogs(spark, folder)
+    return performance.server_speed(f.work_units, f.transfers, f.connections, enrich.parse_responses(f.tables.ip_responses))
+
+
+def client_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits, traffic and hours per client and day, from archived and live lines together."""
+    f = FleetLogs(spark, folder, with_live=True)
+    return performance.client_daily(f.clean, f.credits, f.transfers, f.uptime, f.processing)
+
+
+def machine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Uptime, processing, idle share and credits of every machine, also under a shared client id."""
+    f = FleetLogs(spark, folder, by_machine=True)
+    return machines.machine_report(f.clean, f.credits, f.processing, f.uptime)
+
+
+def abandoned_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs given up after an error, and the hours lost with them, per client and slot."""
+    f = FleetLogs(spark, folder, by_machine=True)
+    return machines.abandoned_runs(f.steps, f.diagnostics)
+
+
+def project_yield_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Results, credits and median turnaround per science project."""
+    f = FleetLogs(spark, folder, by_machine=True)
+    return machines.project_yield(f.work_units, f.credits)
+
+
+def processor_yield_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits earned per hour of processing for each processor model."""
+    f = FleetLogs(spark, folder, by_machine=True)
+    return machines.processor_yield(f.clean, f.credits, f.segmented)

@@ -39,6 +39,14 @@ IP_RESPONSES = T.StructType(
     ]
 )
 
+FILE_MACHINES = T.StructType(
+    [
+        T.StructField("client_id", T.StringType()),
+        T.StructField("log_file_name", T.StringType()),
+        T.StructField("machine_id", T.StringType()),
+    ]
+)
+
 TOKENS = [f"t{i}" for i in range(1, 14)]
 
 # Column order of the clean-line table.

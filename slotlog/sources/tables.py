@@ -1,4 +1,4 @@
-"""Access to the four log tables stored as Parquet under one folder."""
+"""Access to the log tables stored as Parquet under one folder."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from slotlog import schemas
 
 @dataclass(frozen=True)
 class LogTables:
-    """The log tables of one collection: archived lines, delivery manifest, live captures, lookups.
+    """The log tables of one collection: archived lines, delivery manifest, live captures, lookups, machines.
 
     Each attribute is read lazily from ``<folder>/<name>.parquet`` and checked against its schema.
     """
@@ -39,6 +39,10 @@ class LogTables:
     def ip_responses(self) -> DataFrame:
         return self._read("ip_responses", schemas.IP_RESPONSES)
 
+    @property
+    def file_machines(self) -> DataFrame:
+        return self._read("file_machines", schemas.FILE_MACHINES)
+
 
 def read_log_tables(spark: SparkSession, folder: str) -> LogTables:
     """The log tables stored under ``folder``."""

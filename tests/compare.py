@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["log_lines", "log_files", "live_lines", "ip_responses"]
+TABLES = ["log_lines", "log_files", "live_lines", "ip_responses", "file_machines"]
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:

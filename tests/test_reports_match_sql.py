@@ -68,6 +68,14 @@ REPORT_SQL = {
     "file_clock_offsets": S.FILE_CLOCK_OFFSETS,
     "long_step_gaps": S.LONG_STEP_GAPS,
     "progress_resets": S.PROGRESS_RESETS,
+    "core_throughput": S.STEPS_PER_HOUR_BY_CORE,
+    "completion_forecast": S.REMAINING_HOURS,
+    "server_speed_report": S.SERVER_SPEEDS,
+    "client_daily_report": S.CLIENT_DAYS,
+    "machine_report": S.MACHINE_TOTALS,
+    "abandoned_runs": S.ABANDONED_RUNS,
+    "project_yield_report": S.PROJECT_TOTALS,
+    "processor_yield_report": S.PROCESSOR_TOTALS,
 }
 
 
@@ -78,7 +86,9 @@ def test_report_matches_sql_on_dirty_tables(spark, odd_folder, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["archive_clean_load", "daily_credit_report", "slot_status_report", "step_durations", "file_clock_offsets"]
+    "name", ["archive_clean_load", "daily_credit_report", "slot_status_report", "step_durations", "file_clock_offsets",
+     "core_throughput", "completion_forecast", "server_speed_report", "client_daily_report", "machine_report",
+     "abandoned_runs", "project_yield_report", "processor_yield_report"]
 )
 def test_report_matches_sql_on_sample_tables(spark, small_folder, name):
     df = getattr(R, name)(spark, small_folder)
