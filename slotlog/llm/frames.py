@@ -65,14 +65,14 @@ def utf8_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     The offsets have one entry more than there are texts; a null text has no bytes.
     """
-    if texts.null_count:
-        texts = texts.fill_null("" if not pa.types.is_binary(texts.type) else b"")
     wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
     _, offsets, data = texts.buffers()
     if not len(texts) or data is None:
         return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
     bounds = np.frombuffer(offsets, np.int64 if wide else np.int32)
     bounds = bounds[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    if texts.null_count and np.diff(bounds)[texts.is_null().to_numpy(zero_copy_only=False)].any():
+        return utf8_parts(texts.fill_null(b"" if pa.types.is_binary(texts.type) or pa.types.is_large_binary(texts.type) else ""))
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 

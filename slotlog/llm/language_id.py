@@ -183,6 +183,7 @@ def language_of(model: LanguageModel, text: str | Column) -> Column:
         score = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1)
         size = np.maximum(np.diff(utf8_parts(texts)[1]), 1)
         names = pa.array(model.languages, pa.string()).take(pa.array(best))
+        pa.default_memory_pool().release_unused()  # texts of earlier batches
         return pa.StructArray.from_arrays([names, pa.array(score), pa.array(least / size)], ["lang", "score", "bits_per_byte"])
 
     text = F.col(text) if isinstance(text, str) else text
