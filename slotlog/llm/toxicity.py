@@ -27,6 +27,11 @@ _WORD = re.compile(r"\w+")
 PREFIXES = (4, 5, 6)
 
 
+def _words(text: str) -> list[str]:
+    """The words of a text, each in lower case by itself: some letters become two, which could split a word."""
+    return [word.lower() for word in _WORD.findall(text)]
+
+
 def _features(word: str) -> list[str]:
     """A word and its beginnings, the latter marked by a hyphen."""
     return [word, *(word[:n] + "-" for n in PREFIXES if len(word) > n)]
@@ -129,7 +134,7 @@ def fit_toxicity_model(
         """A text's words with a telling feature, its number of words, and how tags follow each other."""
         out = []
         for one, label in zip(texts.to_pylist(), labels.to_pylist()):
-            words = _WORD.findall(one.lower())
+            words = _words(one)
             hits = [any(f in telling for f in _features(w)) for w in words]
             tags = np.array(hits, np.int64) * label
             follow = np.bincount(2 * tags[:-1] + tags[1:], minlength=4).tolist()
@@ -189,7 +194,7 @@ def toxicity_of(model: ToxicityModel, text: str | Column) -> Column:
         scores, spans = [], []
         for one in texts:
             value = one.as_py() or ""
-            words = _WORD.findall(value.lower())
+            words = _words(value)
             weights = []
             for word in words:
                 weight = known.get(word)
@@ -212,8 +217,7 @@ def toxicity_of(model: ToxicityModel, text: str | Column) -> Column:
                 score = float(chances.max())
                 if score > 0.5:
                     places = [m.span() for m in _WORD.finditer(value)]
-                    if len(places) == len(words):
-                        found = [{"start": places[i][0], "end": places[i][1], "toxic": float(chances[i])} for i in np.flatnonzero(chances > 0.5)]
+                    found = [{"start": places[i][0], "end": places[i][1], "toxic": float(chances[i])} for i in np.flatnonzero(chances > 0.5)]
             scores.append(score)
             spans.append(found)
         return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(spans, pa.list_(span))], ["score", "spans"])

@@ -142,6 +142,13 @@ def test_toxic_spans_are_learned_from_document_labels(spark, words):
     assert toxicity.fit_toxicity_model(table.limit(0), table.limit(0)).weights == {}
 
 
+def test_toxic_spans_survive_letters_that_grow_in_lower_case(spark):
+    model = toxicity.ToxicityModel({"scum": 30.0}, -10.0, np.zeros((2, 2)))
+    text = "İstanbul is full of SCUM today"
+    found = spark.createDataFrame([(text,)], "text string").select(toxicity.toxicity_of(model, "text").alias("f")).first().f
+    assert [text[s.start : s.end] for s in found.spans] == ["SCUM"]
+
+
 def test_marginals_match_a_sum_over_all_taggings():
     emission, follow = np.array([0.3, -1.0, 2.0, 0.5]), np.array([[0.0, -0.7], [0.2, 0.9]])
     total, toxic = 0.0, np.zeros(4)
