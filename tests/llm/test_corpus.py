@@ -142,6 +142,17 @@ def test_toxic_spans_are_learned_from_document_labels(spark, words):
     assert toxicity.fit_toxicity_model(table.limit(0), table.limit(0)).weights == {}
 
 
+def test_few_toxic_texts_teach_words_that_clean_texts_also_hold(spark, words):
+    """Several words with this made-up beginning make a text toxic; a clean one may hold one by accident."""
+    odd = lambda n: ["zorgu" + random.choice(words) for _ in range(n)]
+    made = [(i, " ".join(random.choices(words, k=60) + odd(4 if i % 20 == 0 else int(i % 20 == 1))), int(i % 20 == 0)) for i in range(200)]
+    table = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity_model(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    tested = [(" ".join(random.choices(words, k=60) + odd(n)), int(n > 1)) for n in (0, 1, 6) * 5]
+    found = spark.createDataFrame(tested, "text string, toxic int").select("toxic", toxicity.toxicity_of(model, "text").alias("f"))
+    assert all((score >= 0.5) == bool(toxic) for toxic, score in pairs(found, "toxic", "f.score"))
+
+
 def test_toxic_spans_survive_letters_that_grow_in_lower_case(spark):
     model = toxicity.ToxicityModel({"scum": 30.0}, -10.0, np.zeros((2, 2)))
     text = "İstanbul is full of SCUM today"
