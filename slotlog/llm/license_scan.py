@@ -4,7 +4,8 @@ A text's word shingles are cut into overlapping windows, and each window is redu
 hashes, its bands. Templates get a window at every place, so any notice in a text has a window that
 lies wholly inside it and meets the template's window at the same place. Two windows that share four
 fifths of their shingles agree in one of four bands with a probability over 99.8 %. Templates with few
-shingles use windows of one, which never miss. Matches count once enough of the template's shingles are
+shingles use windows of one, which never miss. A notice of fewer than five words is one shingle of its
+own length. Matches count once enough of the template's shingles are
 found in the text exactly.
 
 Everything is built from Spark's own expressions.
@@ -29,17 +30,17 @@ LONG_TEMPLATE = WINDOW + WINDOW // 2 - 1
 BLOCK_TEMPLATES = 50
 
 
-def _shingles(text: str | Column) -> Column:
-    """Hashes of every run of five words, whatever their case and punctuation."""
+def _words(text: str) -> Column:
+    """A text's words in lower case, without punctuation."""
+    return F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
-    def ranks(words: Column) -> Column:
-        last = F.size(words) - SHINGLE_WORDS
-        runs = F.sequence(F.lit(0), last)
-        some = F.transform(runs, lambda i: F.xxhash64(*(F.get(words, i + n) for n in range(SHINGLE_WORDS))))
-        return F.when(last >= 0, some).otherwise(_hashes([]))
 
-    text = F.col(text) if isinstance(text, str) else text
-    return once(F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), ""), ranks)
+def _shingles(words: Column, length: int) -> Column:
+    """Hashes of every run of ``length`` words."""
+    last = F.size(words) - length
+    runs = F.sequence(F.lit(0), last)
+    some = F.transform(runs, lambda i: F.xxhash64(*(F.get(words, i + n) for n in range(length))))
+    return F.when(last >= 0, some).otherwise(_hashes([]))
 
 
 def _band_keys(shingles: Column, step: int) -> Column:
@@ -65,16 +66,22 @@ def _hashes(values: Iterable[int]) -> Column:
 
 
 def _templates(spark: SparkSession, notices: Mapping[str, str]) -> list[Row]:
-    """Each notice's shingles and window keys; ``is_long`` tells which kind of window it uses."""
+    """Each notice's shingles, their ``length`` in words, and window keys; ``is_long`` tells which kind of window it uses."""
     rows = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in notices.items()))
-    hashed = spark.range(1).select(F.inline(rows)).select("license", F.array_distinct(_shingles("text")).alias("shingles"))
+    words = spark.range(1).select(F.inline(rows)).select("license", _words("text").alias("words")).where(F.size("words") > 0)
+    length = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
+    sized = F.coalesce(*(F.when(length == n, _shingles(F.col("words"), n)) for n in range(1, SHINGLE_WORDS + 1)))
+    hashed = words.select("license", length.alias("length"), F.array_distinct(sized).alias("shingles"))
     shingles, is_long = F.col("shingles"), F.size("shingles") >= LONG_TEMPLATE
     keys = F.when(is_long, F.array_distinct(_band_keys(shingles, 1))).otherwise(shingles)
-    return [row for row in hashed.select("license", "shingles", is_long.alias("is_long"), keys.alias("keys")).collect() if row["shingles"]]
+    return hashed.select("license", "length", "shingles", is_long.alias("is_long"), keys.alias("keys")).collect()
 
 
-def _found(text: str | Column, templates: list[Row], containment: float) -> Column:
-    """The notices in a text: those whose windows it shares, then those it has enough shingles of."""
+def _found(words: Column, templates: list[Row], containment: float) -> Column:
+    """The notices in a text: those whose windows it shares, then those it has enough shingles of.
+
+    All templates have shingles of the same length.
+    """
     short, long = ({key for row in templates if row["is_long"] == kind for key in row["keys"]} for kind in (False, True))
     columns = ("license", F.lit), ("keys", _hashes), ("shingles", _hashes)
     notices = F.array(*(F.struct(*(make(row[name]).alias(name) for name, make in columns)) for row in templates))
@@ -96,7 +103,7 @@ def _found(text: str | Column, templates: list[Row], containment: float) -> Colu
             hits = F.concat(hits, F.array_intersect(_band_keys(shingles, WINDOW // 2), _hashes(long)))
         return once(hits, lambda found: verified(shingles, found))
 
-    return once(_shingles(text), retrieved)
+    return once(_shingles(words, templates[0]["length"]), retrieved)
 
 
 def _blocks(notices: Mapping[str, str]) -> Iterator[dict[str, str]]:
@@ -115,10 +122,16 @@ def license_matches(
     """Notices found in each text: ``doc_id``, ``license``, ``containment``.
 
     ``containment`` is the share of a notice's five-word shingles that the text has, and reaches at least
-    the value given. Null texts hold none; notices of fewer than five words are never found.
+    the value given. A notice of fewer than five words must be there as a whole. Null texts hold none.
     """
-    templates = [_templates(docs.sparkSession, block) for block in _blocks(notices)]
+    templates = []
+    for block in _blocks(notices):
+        rows = _templates(docs.sparkSession, block)
+        templates += [[row for row in rows if row["length"] == n] for n in sorted({row["length"] for row in rows})]
     none = F.array().cast("array<struct<license: string, containment: double>>")
-    found = [F.coalesce(_found(text, block, containment), none) for block in templates if block]
-    matches = docs.select(F.col(doc_id).alias("doc_id"), F.inline_outer(F.concat(none, *found)))
+
+    def found(words: Column) -> Column:
+        return F.concat(none, *(F.coalesce(_found(words, same, containment), none) for same in templates))
+
+    matches = docs.select(F.col(doc_id).alias("doc_id"), F.inline_outer(once(_words(text), found)))
     return matches.where("license is not null")

@@ -200,6 +200,13 @@ def test_license_notices_are_found_within_texts(spark, words):
     assert sorted(pairs(found, "doc_id", "license")) == [(1, "BSD"), (4, "MIT")]
 
 
+def test_notices_of_few_words_are_found(spark):
+    rows = [(1, "Some text. ALL RIGHTS, reserved. More"), (2, "all rights are reserved"), (3, "All rights reserved."), (4, "Copyleft"), (5, "reserved")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(pairs(license_scan.license_matches(table), "*")) == [(n, "All rights reserved", 1.0) for n in (1, 3)]
+    assert pairs(license_scan.license_matches(table, {"left": "copyleft", "none": "..."}), "*") == [(4, "left", 1.0)]
+
+
 def test_edited_counts_equal_a_new_count():
     counter = token_counts._counter(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     parts = ["it's", "we'll ", " ", "  ", "\n\n", "don", "'t", "2024", "%%", " a", "é", "\t ", "x"]
