@@ -81,7 +81,7 @@ def fit_language_model(
 
     Rows with a null text or language teach nothing. Each language learns from a random choice of
     whole texts with about ``sample_bytes`` bytes in all, or from everything it has if that is less.
-    The ``max_grams`` most frequent four-byte sequences are kept, which bounds the model's size.
+    Of each language the ``max_grams`` most frequent four-byte sequences are kept, however much text others have.
     Without any usable row the model knows no language and every text is undetermined.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
@@ -97,9 +97,10 @@ def fit_language_model(
         .mapInArrow(_count_grams, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "lang", "gram")
-        .limit(max_grams)
-        .toPandas()
+        .toPandas()  # few, as they come from samples
+        .sort_values(["n", "lang", "gram"], ascending=[False, True, True])
+        .groupby("lang")
+        .head(max_grams)
     )
     return _flatten(counts["lang"].to_numpy(), counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(float))
 

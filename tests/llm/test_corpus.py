@@ -142,6 +142,14 @@ def test_toxic_spans_are_learned_from_document_labels(spark, words):
     assert toxicity.fit_toxicity_model(table.limit(0), table.limit(0)).weights == {}
 
 
+def test_a_language_with_little_text_keeps_its_sequences(spark):
+    rows = [("the cat sat on the mat and ran " * 9, "en")] * 50 + [("ženy žijí v domě", "cs")]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    model = language_id.fit_language_model(table, max_grams=12)
+    found = table.select("lang", language_id.language_of(model, "text").alias("f"))
+    assert all(lang == known for lang, known in pairs(found, "f.lang", "lang"))
+
+
 def test_few_toxic_texts_teach_words_that_clean_texts_also_hold(spark, words):
     """Several words with this made-up beginning make a text toxic; a clean one may hold one by accident."""
     odd = lambda n: ["zorgu" + random.choice(words) for _ in range(n)]
