@@ -59,21 +59,24 @@ class ToxicityModel:
 
 def toxic_probabilities(emission: np.ndarray, follow: np.ndarray) -> np.ndarray:
     """Each word's marginal probability of the tag toxic, by the forward-backward algorithm."""
-    step = np.exp(follow)
-    weight = np.exp(np.clip(emission, -50, 50))
-    ahead, back = np.ones((len(weight), 2)), np.ones((len(weight), 2))
-    state = np.array([0.5, 0.5])
-    for at, w in enumerate(weight.tolist()):
-        state = (state @ step if at else state) * (1.0, w)
-        state = state / state.sum()
-        ahead[at] = state
-    state = np.array([0.5, 0.5])
-    for at in range(len(weight) - 2, -1, -1):
-        state = step @ (state * (1.0, weight[at + 1]))
-        state = state / state.sum()
-        back[at] = state
-    both = ahead * back
-    return both[:, 1] / both.sum(1)
+    (stay, turn), (end, last) = np.exp(follow).tolist()
+    weight = np.exp(np.clip(emission, -50, 50)).tolist()
+    ahead, clean, toxic = [], 0.5, 0.5
+    for at, w in enumerate(weight):  # plain numbers: arrays of two cost far more than the sums
+        if at:
+            clean, toxic = clean * stay + toxic * end, clean * turn + toxic * last
+        total = clean + toxic * w
+        clean, toxic = clean / total, toxic * w / total
+        ahead.append((clean, toxic))
+    out, clean, toxic = np.empty(len(weight)), 0.5, 0.5
+    for at in range(len(weight) - 1, -1, -1):
+        good, bad = ahead[at][0] * clean, ahead[at][1] * toxic
+        out[at] = bad / (good + bad)
+        toxic *= weight[at]
+        clean, toxic = stay * clean + turn * toxic, end * clean + last * toxic
+        total = clean + toxic
+        clean, toxic = clean / total, toxic / total
+    return out
 
 
 def text_evidence(chances: np.ndarray, floor: float) -> float:
