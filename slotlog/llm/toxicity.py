@@ -209,12 +209,21 @@ def _text_odds(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     target = np.where(toxic > 0, (bad + 1) / (bad + 2), 1 / (len(toxic) - bad + 2))
     inputs = np.stack([np.ones(len(evidence)), evidence], 1)
     odds = np.array([math.log((bad + 1) / (len(toxic) - bad + 1)), 0.0])
+
+    def loss(odds: np.ndarray) -> float:
+        sums = inputs @ odds
+        return float((np.logaddexp(0, sums) - target * sums).sum() + 5e-4 * odds @ odds)
+
     for _ in range(100):
         rate = 1 / (1 + np.exp(-np.clip(inputs @ odds, -50, 50)))
         slope = inputs.T @ (target - rate) - 1e-3 * odds
         bend = (inputs * (rate * (1 - rate))[:, None]).T @ inputs + 1e-3 * np.eye(2)
         step = np.linalg.solve(bend, slope)
-        odds = odds + step / max(1.0, np.abs(step).max())
+        while loss(odds + step) > loss(odds) and np.abs(step).max() > 1e-9:  # a full step can overshoot
+            step = step / 2
+        if np.abs(step).max() <= 1e-9:
+            break
+        odds = odds + step
     return float(odds[0]), float(odds[1])
 
 
