@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotlog.llm.byte_pairs import BytePairs, read_ranks
+from slotlog.llm.centroids import cluster_vectors
+from slotlog.llm.collocations import collocations
 from slotlog.llm.decontamination import with_leaks
+from slotlog.llm.frames import materialised
 from slotlog.llm.language_id import fit_language_model, language_of
 from slotlog.llm.license_scan import license_matches
 from slotlog.llm.mixing import mix_sources, repetition_rates, source_sizes, tempered_weights
@@ -88,3 +95,39 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (F.col("kept") & ~failed).alias("kept"), "quality",
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster and squared distance to its centroid, with the sums over clusters and over all."""
+    found, centroids = cluster_vectors(_read(spark, folder, "embeddings"), "vec_id", "embedding")
+    found = materialised(found)
+    sums = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+
+    def of_cluster(values: list) -> Column:
+        return F.get(F.array(*map(F.lit, values)), F.col("cluster"))
+
+    return found.select(
+        "vec_id", "cluster", "distance",
+        of_cluster([sums.get(i, 0) for i in range(len(centroids))]).cast("long").alias("cluster_inertia"),
+        F.lit(sum(sums.values())).cast("long").alias("inertia"),
+        of_cluster(digests).cast("string").alias("centroid_sha256"),
+    )
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the bytes that they decode to."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    pairs = BytePairs(spark, read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    coded = docs.select("doc_id", pairs.learn_common_words(docs).encode("text").alias("ids"))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(pairs.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words stand together more often than apart."""
+    return collocations(_read(spark, folder, "documents"))
