@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from slotlog.llm.frames import materialised, row_blocks, utf8_parts
 
 LONGEST = 4  # words of a phrase
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 BITMAP_BITS = 26
 UNKNOWN = "und"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -167,22 +167,29 @@ def sorted_runs(words: np.ndarray, weights: np.ndarray, least: int) -> Iterator[
 
 
 def _frequent_phrases(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Phrases of two and more words with their counts, from all suffixes with the same two first words."""
-    batches = list(batches)
-    if not sum(batch.num_rows for batch in batches):
+    """Frequent phrases with their counts, from all suffixes with the same two first words.
+
+    Rows with a single word or none have their final counts already.
+    """
+    kept = []
+    for batch in batches:
+        longer = pc.fill_null(pc.match_substring(batch["phrase"], " "), False)
+        kept.append(batch.filter(longer))
+        yield batch.filter(pc.invert(longer))
+    if not sum(batch.num_rows for batch in kept):
         return
-    table = pa.Table.from_batches(batches)
-    texts = table["phrase"].combine_chunks()
+    table = pa.Table.from_batches(kept).combine_chunks()
+    texts, langs = (table[name].combine_chunks() for name in ("phrase", "lang"))
     lists = pc.split_pattern(texts, " ")
     sizes, flat = pc.list_value_length(lists).to_numpy(), lists.flatten().dictionary_encode()
     words = np.zeros((len(texts), LONGEST + 1), np.int64)
-    words[:, 0] = table["lang"].combine_chunks().dictionary_encode().indices.to_numpy() + 1
+    words[:, 0] = langs.dictionary_encode().indices.to_numpy() + 1
     row = np.repeat(np.arange(len(texts)), sizes)
     words[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1] = flat.indices.to_numpy() + 1
     runs = [run for run in sorted_runs(words, table["n"].to_numpy(), least) if run[1] > 2]
     phrases = [" ".join(texts[at].as_py().split(" ")[: depth - 1]) for at, depth, _ in runs]
-    langs = table["lang"].combine_chunks().take(pa.array([at for at, _, _ in runs], pa.int64()))
-    yield pa.RecordBatch.from_pydict({"lang": langs, "phrase": pa.array(phrases, pa.string()), "n": pa.array([n for _, _, n in runs], pa.int64())})
+    found = [langs.take(pa.array([at for at, _, _ in runs], pa.int64())), pa.array(phrases, pa.string()), pa.array([n for *_, n in runs], pa.int64())]
+    yield pa.RecordBatch.from_arrays(found, ["lang", "phrase", "n"])
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 30) -> DataFrame:
@@ -196,11 +203,9 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
     bitmap = _frequent_bits(texts, least)
     rows = "lang string, phrase string, n long"
     counts = texts.mapInArrow(lambda b: _suffixes(b, bitmap), rows).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    counts = materialised(counts)
-    longer = F.coalesce(F.contains("phrase", F.lit(" ")), F.lit(False))
-    routed = counts.where(longer).repartition("lang", F.substring_index("phrase", " ", 2))
-    singles = counts.where(~longer & (F.col("phrase").isNull() | (F.col("n") >= least)))
-    return singles.union(routed.mapInArrow(lambda b: _frequent_phrases(b, least), rows))
+    wanted = counts.where("phrase is null or contains(phrase, ' ')" + f" or n >= {int(least)}")
+    routed = wanted.repartition("lang", F.substring_index("phrase", " ", 2))
+    return routed.mapInArrow(lambda b: _frequent_phrases(b, least), rows)
 
 
 def collocations(
