@@ -75,11 +75,14 @@ def credit_events(work_units: DataFrame) -> DataFrame:
 
 
 def transfer_events(work_units: DataFrame, keep_text: bool = False) -> DataFrame:
-    """Download and upload lines with direction and size in MiB, in one pass over the lines."""
+    """Download and upload lines with direction and size in MiB, in one pass over the lines.
+
+    A line that names both directions gives a row for each, with the same size.
+    """
     t3 = F.col("t3")
-    direction = F.when(t3.contains(DOWNLOAD_MARK), F.lit("download")).when(
-        t3.contains(UPLOAD_MARK), F.lit("upload")
-    )
+    marks = {"download": DOWNLOAD_MARK, "upload": UPLOAD_MARK}
+    directions = F.array_compact(F.array(*[F.when(t3.contains(mark), F.lit(name)) for name, mark in marks.items()]))
+    lines = work_units.filter(t3.contains(DOWNLOAD_MARK) | t3.contains(UPLOAD_MARK))
     cols = [
         *LINE_KEY,
         "folding_slot",
@@ -87,12 +90,12 @@ def transfer_events(work_units: DataFrame, keep_text: bool = False) -> DataFrame
         "log_date",
         "log_time",
         "log_timestamp",
-        direction.alias("network_direction"),
+        "network_direction",
         size_in_mib(t3).alias("usage_mib"),
     ]
     if keep_text:
         cols.append("t3")
-    return work_units.filter(t3.contains(DOWNLOAD_MARK) | t3.contains(UPLOAD_MARK)).select(*cols)
+    return lines.select("*", F.explode(directions).alias("network_direction")).select(*cols)
 
 
 def connection_events(work_units: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from slotlog.plans.stored import store_once
 from slotlog.schemas import CLEAN, CLEAN_COLUMNS
 from slotlog.sources import lines, live
 from slotlog.sources.tables import LogTables
+from slotlog.sources.text import read_text_logs
 
 
 # Column layout of a stored clean table: the partition column comes last.
@@ -141,6 +142,20 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_CLEAN).parquet(path).select(*CLEAN_COLUMNS)
 
 
+def clean_text_logs(spark: SparkSession, path: str, chunk_lines: int = normalize.DEFAULT_CHUNK_LINES) -> DataFrame:
+    """The clean-line table of clients' text log folders: archived files and the current ``log.txt``.
+
+    ``log.txt`` is dated by its first banner, all other files by their names. See
+    :func:`slotlog.sources.text.read_text_logs` for the layout of the folders.
+    """
+    text = read_text_logs(spark, path)
+    is_live = text.log_file_name == live.LIVE_FILE_NAME
+    captures = text.where(is_live).drop("log_date").withColumnRenamed("modified_at", "captured_at")
+    archived = normalize.clean_lines(lines.kept(text.where(~is_live)).drop("modified_at"), chunk_lines)
+    current = lines.kept(live.live_raw_lines(captures)).drop("captured_at")
+    return archived.unionByName(normalize.clean_lines(current, chunk_lines))
+
+
 def hardware_of(clean: DataFrame) -> DataFrame:
     """Slot hardware rows from a clean-line table."""
     devices = hardware.gpu_devices(clean)

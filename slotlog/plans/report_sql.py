@@ -82,15 +82,16 @@ credit_events AS (
 ),
 transfer_events AS (
     SELECT client_id, log_file_name, line_no, folding_slot, work_unit, log_date, log_time,
-        log_timestamp,
-        CASE WHEN contains(t3, 'Downloading') THEN 'download' ELSE 'upload' END AS network_direction,
+        log_timestamp, network_direction,
         CASE regexp_extract(t3, '(\d+(?:\.\d+)?)(\p{L})', 2)
             WHEN 'K' THEN TRY_CAST(regexp_extract(t3, '(\d+(?:\.\d+)?)(\p{L})', 1) AS DOUBLE) / 1000
             WHEN 'M' THEN TRY_CAST(regexp_extract(t3, '(\d+(?:\.\d+)?)(\p{L})', 1) AS DOUBLE)
             WHEN 'G' THEN TRY_CAST(regexp_extract(t3, '(\d+(?:\.\d+)?)(\p{L})', 1) AS DOUBLE) * 1000
         END AS usage_mib,
         t3
-    FROM work_units WHERE contains(t3, 'Downloading') OR contains(t3, 'Uploading')
+    FROM work_units
+    JOIN (VALUES ('download', 'Downloading'), ('upload', 'Uploading')) AS marks (network_direction, mark)
+      ON contains(t3, mark)
 ),
 connection_events AS (
     SELECT client_id, log_file_name, line_no, log_date, log_time, log_timestamp, folding_slot,
@@ -412,7 +413,7 @@ FROM credit_events GROUP BY ALL
 
 _CREDIT_SUMMARY_BODY = """
 , daily AS (
-    SELECT client_id, folding_slot, log_date, sum(credits_attributed) AS day_sum, count(*) AS day_events
+    SELECT client_id, folding_slot, log_date, sum(credits_attributed) AS day_sum, count(credits_attributed) AS day_events
     FROM events GROUP BY ALL
 ), per_slot AS (
     SELECT client_id, folding_slot, sum(day_sum) AS total_credits_attributed,
@@ -423,20 +424,20 @@ _CREDIT_SUMMARY_BODY = """
     FROM daily GROUP BY ALL
 )
 SELECT s.client_id, s.folding_slot, s.total_credits_attributed, s.mean_credits_attributed,
-    c.first_date, c.peak_daily_credits, s.total_credits_attributed / s.n_events AS credits_per_wu
+    c.first_date, c.peak_daily_credits, s.total_credits_attributed / NULLIF(s.n_events, 0) AS credits_per_wu
 FROM per_slot AS s JOIN per_client AS c ON s.client_id = c.client_id
 """
 
 CREDIT_SUMMARY = _q(
     """, events AS (
-    SELECT * FROM credit_events WHERE credits_attributed IS NOT NULL
+    SELECT * FROM credit_events
 )"""
     + _CREDIT_SUMMARY_BODY
 )
 
 CREDIT_SUMMARY_POOLED = _q(
     """, events AS (
-    SELECT * REPLACE ('all' AS folding_slot) FROM credit_events WHERE credits_attributed IS NOT NULL
+    SELECT * REPLACE ('all' AS folding_slot) FROM credit_events
 )"""
     + _CREDIT_SUMMARY_BODY
 )
@@ -953,7 +954,7 @@ SERVER_SPEEDS = _q(
     FROM transfer_events AS t
 ),
 completed AS (
-    SELECT p.client_id, p.log_file_name, p.line_no, min(w.line_no) AS done_line, arg_min(struct_pack(t := w.log_timestamp), w.line_no).t AS done_at
+    SELECT p.client_id, p.log_file_name, p.line_no, p.network_direction, min(w.line_no) AS done_line, arg_min(struct_pack(t := w.log_timestamp), w.line_no).t AS done_at
     FROM placed AS p JOIN work_units AS w ON w.client_id = p.client_id AND w.log_file_name = p.log_file_name
         AND w.folding_slot = p.folding_slot AND w.work_unit = p.work_unit AND w.line_no > p.line_no
         AND (p.next_line IS NULL OR w.line_no < p.next_line)
@@ -964,6 +965,7 @@ moved AS (
     SELECT p.*, c.done_line, date_diff('second', p.log_timestamp, c.done_at) AS seconds
     FROM placed AS p LEFT JOIN completed AS c
       ON p.client_id = c.client_id AND p.log_file_name = c.log_file_name AND p.line_no = c.line_no
+     AND p.network_direction = c.network_direction
 ),
 speeds AS (
     SELECT ip_address, network_direction, count(*) AS n_transfers, count(done_line) AS n_completed,
@@ -1123,3 +1125,80 @@ SELECT processor_name, processor_type, COALESCE(sum(credits), 0) AS total_credit
 FROM amounts LEFT JOIN processors USING (client_id, log_file_name, folding_slot) GROUP BY ALL
 """
 )
+
+# True times -------------------------------------------------------------------------------------
+
+# Clean lines, live ones included, with the UTC date that core banners give them.
+_UTC = (
+    _WITH_LIVE
+    + r""", secs AS (
+    SELECT *, CASE WHEN regexp_full_match(log_time, '\d\d:\d\d:\d\d') THEN epoch(TRY_CAST(log_time AS TIME)) END AS sec,
+        TRY_CAST(NULLIF(regexp_extract(message, ' Log Started (\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z', 1), '') AS TIMESTAMP) AS started
+    FROM clean
+),
+anchored AS (
+    SELECT *, (SELECT min(d) FROM (VALUES (-1), (0), (1)) AS days (d)
+            WHERE abs(epoch(CAST(started AS DATE)) + 86400 * d + sec - epoch(started)) <= 60) + CAST(started AS DATE) AS anchor_date,
+        last_value(sec IGNORE NULLS) OVER (PARTITION BY client_id, log_file_name ORDER BY line_no
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+    FROM secs
+),
+counted AS (
+    SELECT *, CAST(sum(CASE WHEN sec < before - 60 THEN 1 ELSE 0 END) OVER (
+            PARTITION BY client_id, log_file_name ORDER BY line_no) AS INTEGER) AS day
+    FROM anchored
+),
+based AS (
+    SELECT *, COALESCE(
+            last_value(anchor_date - day IGNORE NULLS) OVER (PARTITION BY client_id, log_file_name ORDER BY line_no),
+            first_value(anchor_date - day IGNORE NULLS) OVER (PARTITION BY client_id, log_file_name ORDER BY line_no
+                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS base
+    FROM counted
+),
+utc AS (
+    SELECT *, CAST(COALESCE(base + day, log_date) AS DATE) AS utc_date,
+        CASE WHEN base IS NULL THEN log_timestamp ELSE CAST(base + day AS TIMESTAMP) + to_seconds(CAST(sec AS BIGINT)) END AS utc_timestamp,
+        base IS NOT NULL AS is_anchored
+    FROM based
+)
+"""
+)
+
+UTC_LINE_TIMES = "WITH" + _UTC + "SELECT client_id, log_file_name, line_no, utc_date, utc_timestamp, is_anchored FROM utc"
+
+HOURS_LOGGED = (
+    "WITH"
+    + _UTC
+    + """, ranges AS (
+    SELECT client_id, log_file_name, utc_date, CAST(epoch(min(utc_timestamp)) AS BIGINT) AS first, CAST(epoch(max(utc_timestamp)) AS BIGINT) AS last
+    FROM utc WHERE utc_timestamp IS NOT NULL GROUP BY ALL
+),
+seconds AS (SELECT client_id, unnest(generate_series(first, last - 1)) AS second FROM ranges WHERE last > first),
+files AS (SELECT client_id, second, count(*) AS n FROM seconds GROUP BY ALL)
+SELECT client_id, date_trunc('hour', make_timestamp(second * 1000000)) AS hour_start, count(*) AS logged_seconds, max(n) AS peak_files
+FROM files GROUP BY ALL
+"""
+)
+
+DIAGNOSTIC_PATTERNS = (
+    "WITH"
+    + _UTC
+    + r""", found AS (
+    SELECT t1 AS debug_level, client_id, utc_date, utc_timestamp,
+        regexp_replace(regexp_replace(message, '^(WARNING|ERROR):?(WU[0-9]+:)?(FS[0-9]+:)?', ''), '[0-9]+', '#', 'g') AS pattern
+    FROM utc WHERE t1 IN ('WARNING', 'ERROR')
+),
+days AS (SELECT debug_level, pattern, utc_date, count(*) AS n FROM found WHERE utc_date IS NOT NULL GROUP BY ALL),
+peaks AS (
+    SELECT debug_level, pattern, utc_date AS peak_date, n AS peak_lines FROM days
+    QUALIFY row_number() OVER (PARTITION BY debug_level, pattern ORDER BY n DESC, utc_date) = 1
+),
+totals AS (
+    SELECT debug_level, pattern, count(*) AS n_lines, count(DISTINCT client_id) AS n_clients,
+        min(utc_timestamp) AS first_seen, max(utc_timestamp) AS last_seen
+    FROM found GROUP BY ALL
+)
+SELECT t.*, p.peak_date, p.peak_lines
+FROM totals AS t LEFT JOIN peaks AS p ON t.debug_level = p.debug_level AND t.pattern = p.pattern
+"""
+)

@@ -24,6 +24,7 @@ from slotlog.operators import (
     runs,
     status,
     uptime,
+    utc,
 )
 from slotlog.operators.scan import running_sum
 from slotlog.plans.fleet import FleetLogs, hardware_of, slot_status_of
@@ -650,3 +651,21 @@ def processor_yield_report(spark: SparkSession, folder: str) -> DataFrame:
     """Credits earned per hour of processing for each processor model."""
     f = FleetLogs(spark, folder, by_machine=True)
     return machines.processor_yield(f.clean, f.credits, f.segmented)
+
+
+# True times ------------------------------------------------------------------------------------
+
+
+def utc_line_times(spark: SparkSession, folder: str) -> DataFrame:
+    """True UTC date and time of every clean line, from the times that cores log at their start."""
+    return utc.utc_line_times(FleetLogs(spark, folder).live_and_archive)
+
+
+def hourly_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds logged per client and hour, with overlapping files counted once, and files side by side."""
+    return utc.hourly_uptime(utc_line_times(spark, folder))
+
+
+def error_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Recurring warnings and errors: how many clients each hits, since when, and its worst day."""
+    return utc.diagnostic_patterns(FleetLogs(spark, folder).live_and_archive)
