@@ -129,7 +129,7 @@ class _Block:
             share = covered_words(words, inside, least) / len(words)
             if share >= coverage:
                 found.append((item_id, share))
-        return sorted(found)
+        return sorted(found, key=lambda one: (one[0] is None, one))
 
 
 def _seed_hashes(ids: np.ndarray, least: int) -> np.ndarray:
@@ -143,7 +143,7 @@ def _seed_hashes(ids: np.ndarray, least: int) -> np.ndarray:
 def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[int, str]]]:
     """The items with text, in blocks of bounded size."""
     block, size = [], 0
-    for row in benchmark.select(F.col(item_id).cast("long"), F.col(text)).dropna().toLocalIterator():
+    for row in benchmark.select(F.col(item_id).cast("long"), F.col(text)).dropna(subset=[text]).toLocalIterator():
         block.append((row[0], row[1]))
         size += len(row[1])
         if size >= BLOCK_CHARS:
@@ -179,8 +179,8 @@ def with_leaks(
 
     Words are runs of letters, digits and underscores, in any case. ``least`` is the shortest run
     that counts, ``coverage`` the share of an item's words that makes it a leak. Items without an id
-    or with fewer than ``least`` words are never found; a null text holds none. A column of the name
-    ``leaks`` in ``docs`` gives way. Each block of the benchmark is compared with every text in place,
+    are found with a null id, items with fewer than ``least`` words never; a null text holds none. A
+    column of the name ``leaks`` in ``docs`` gives way. Each block of the benchmark is compared with every text in place,
     without moving texts between executors.
     """
     docs = docs.drop(leaks)

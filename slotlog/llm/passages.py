@@ -30,6 +30,8 @@ from slotlog.llm.frames import free_name, materialised, row_blocks, utf8_parts
 
 ANCHOR_BYTES = 40
 BLOCK_BYTES = 1 << 18
+_LARGE_SHARE = 1000
+_SHARES = 64
 _PLACE_BITS = np.uint64(20)  # of a position within a block
 _ODD = np.uint64(0x9E3779B97F4A7C15)  # multiplier of the fingerprints, with its inverse
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -111,6 +113,21 @@ def _text_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
                 yield pa.RecordBatch.from_pydict({**found, "key": keys[row], "region": np.zeros_like(row)}, _PIECES)
 
 
+def _with_counts(pieces: DataFrame, counts: DataFrame, *by: str) -> DataFrame:
+    """``pieces`` with the row of ``counts`` for their group; those of no counted group drop out.
+
+    A passage found everywhere makes one group of a large share of all pieces. Groups with over a
+    thousandth of the counted pieces, so fewer than a thousand, are dealt out over many tasks.
+    """
+    counts = materialised(counts)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    large = [row[0] for row in counts.where(F.col("n") * _LARGE_SHARE > total).select(by[-1]).collect()]
+    is_large = F.col(by[-1]).isin(large) if large else F.lit(False)
+    share = F.when(is_large, F.pmod(F.xxhash64("key", "first"), F.lit(_SHARES))).otherwise(0).cast("int")
+    shares = F.when(is_large, F.sequence(F.lit(0), F.lit(_SHARES - 1))).otherwise(F.array(F.lit(0)))
+    return pieces.withColumn("share", share).join(counts.withColumn("share", F.explode(shares)), [*by, "share"])
+
+
 def _compare(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The pieces that are repeated as a whole, and those that may still hold repeated strings.
 
@@ -121,12 +138,12 @@ def _compare(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     ends = F.min("full").alias("low"), F.max("full").alias("high")
     cores = pieces.groupBy("core").agg(F.count("*").alias("n"), *ends).where("n > 1")
-    shared = materialised(pieces.join(cores, "core").select(*pieces.columns, (F.col("low") != F.col("high")).alias("mixed")))
+    shared = materialised(_with_counts(pieces, cores, "core").select(*pieces.columns, (F.col("low") != F.col("high")).alias("mixed")))
     mixed, place = shared.where("mixed"), F.struct("key", "first")
     kinds = mixed.groupBy("core", "full").agg(F.count("*").alias("n"), F.min(place).alias("witness"))
     is_open = (F.col("witness") == place).alias("open")
     columns = "key", "region", "first", "last", "anchor"
-    compared = materialised(mixed.join(kinds, ["core", "full"]).select(*columns, (F.col("n") > 1).alias("repeated"), is_open))
+    compared = materialised(_with_counts(mixed, kinds, "core", "full").select(*columns, (F.col("n") > 1).alias("repeated"), is_open))
     repeated = shared.where("not mixed").select(*columns).union(compared.where("repeated").select(*columns))
     return repeated, compared.where("open").select(*columns)
 
