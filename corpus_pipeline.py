@@ -21,9 +21,14 @@ MOST_BITS_PER_BYTE = 8.0
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with text in a learned language, ``lang`` being the language found."""
-    name = free_name(docs, "found")
-    found = docs.withColumn(name, language_of(fit_language_model(docs), "text"))
+    """Documents with text in a learned language, ``lang`` being the language found.
+
+    Documents without text go. Where no row has a language to learn from, all stay as they are.
+    """
+    name, model = free_name(docs, "found"), fit_language_model(docs)
+    if not model.languages:
+        return docs
+    found = docs.withColumn(name, language_of(model, "text"))
     kept = found.where((F.col(f"{name}.lang") != UNDETERMINED) & (F.col(f"{name}.bits_per_byte") <= MOST_BITS_PER_BYTE))
     return kept.withColumn("lang", F.col(f"{name}.lang")).select(*docs.columns)
 
@@ -31,11 +36,15 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates.
 
-    Of rows that share this id one stays. Rows without an id cannot be told apart and all stay.
+    Different texts may share an id or have none: among these a hash of the text decides, so a group
+    always keeps one document and no other text is lost. Null ids come last.
     """
-    groups = near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns).union(docs.where("doc_id is null"))
+    name = free_name(docs, "place")
+    place = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), F.xxhash64("text").alias("hash"))
+    placed = docs.withColumn(name, place)
+    groups = near_duplicate_groups(placed, doc_id=name)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(name)).distinct()
+    return placed.join(first, name).dropDuplicates([name]).select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
