@@ -10,11 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotlog.functions import digits_as_double, seconds_between
+from slotlog.functions import digits_as_double, seconds_between, slot_from_token
 
 RUN_START_MARK = "Started FahCore on PID"
 PROGRESS_MARK = "Completed"
 CREDIT_MARK = "Final"
+RUN_END_MARK = "FahCore returned"
+LAST_STEP_MARK = "100%)"
+# A job may be silent for this many seconds before it seems to hang.
+SILENCE_LIMIT = 1000
+# What the list of stalled slots reads of a clean line, besides its true time.
+JOB_COLUMNS = {"work_unit": "t1", "t2": "t2", "t3": "t3", "t4": "t4"}
 
 
 def _latest_where(condition) -> F.Column:
@@ -104,3 +110,32 @@ def latest_runs(work_units: DataFrame) -> DataFrame:
         .filter(F.col("work_end") == F.col("_last_end"))
         .drop("_last_end")
     )
+
+
+def stalled_slots(times: DataFrame, captures: DataFrame, limit: int = SILENCE_LIMIT) -> DataFrame:
+    """Each slot whose current job still runs, with its last sign of progress and whether it seems to hang.
+
+    ``times`` has the lines of one live log for each client with their true times; ``captures`` tells when
+    each log was taken. A slot's current job is the one started last. It hangs if it has been silent for
+    over ``limit`` seconds and longer than between any two of its steps.
+    """
+    slot = ["client_id", "folding_slot"]
+    lines = times.where(F.col("t2").rlike(r"FS\d")).withColumn("folding_slot", slot_from_token("t2"))
+    start = F.struct("line_no", "work_unit", F.col("utc_timestamp").alias("at"))
+    started = lines.where(F.col("t3").contains(RUN_START_MARK)).groupBy(*slot).agg(F.max(start).alias("start"))
+    later = lines.join(started, slot).where("work_unit = start.work_unit and line_no > start.line_no")
+    is_step = F.col("t3").startswith("0x") & F.col("t4").contains(PROGRESS_MARK)
+    over = F.col("t3").contains(RUN_END_MARK) | (is_step & F.col("t4").contains(LAST_STEP_MARK))
+    ended = later.where(over).select(*slot).distinct()
+    before = F.lag("utc_timestamp").over(Window.partitionBy(*slot).orderBy("line_no"))
+    steps = later.where(is_step).withColumn("seconds", seconds_between(before, "utc_timestamp")).groupBy(*slot).agg(
+        F.max_by(F.struct(F.col("utc_timestamp").alias("at")), "line_no").alias("last"), F.max("seconds").alias("longest_step_seconds")
+    )
+    running = started.join(ended, slot, "left_anti").join(steps, slot, "left").join(captures, "client_id")
+    last = F.when(F.col("last").isNotNull(), F.col("last.at")).otherwise(F.col("start.at"))
+    silent = F.floor(F.timestamp_diff("MICROSECOND", F.col("last_progress_at"), F.col("captured_at")) / 1_000_000).cast("long")
+    stalled = (F.col("silent_seconds") > limit) & (F.col("silent_seconds") > F.coalesce("longest_step_seconds", F.lit(-1)))
+    return running.withColumn("last_progress_at", last).withColumn("silent_seconds", silent).select(
+        *slot, "start.work_unit", "last_progress_at", "silent_seconds", "longest_step_seconds",
+        F.when(F.col("silent_seconds").isNotNull(), stalled).alias("stalled"),
+    )

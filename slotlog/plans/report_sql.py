@@ -1202,3 +1202,43 @@ SELECT t.*, p.peak_date, p.peak_lines
 FROM totals AS t LEFT JOIN peaks AS p ON t.debug_level = p.debug_level AND t.pattern = p.pattern
 """
 )
+
+STALLED_SLOTS = (
+    "WITH"
+    + _UTC
+    + r""", lines AS (
+    SELECT client_id, line_no, t1 AS work_unit, substr(t2, 3) AS folding_slot, t3, t4, utc_timestamp
+    FROM utc WHERE log_file_name = 'log.txt' AND regexp_matches(t2, 'FS\d')
+),
+started AS (
+    SELECT client_id, folding_slot, line_no AS start_line, work_unit, utc_timestamp AS started_at
+    FROM lines WHERE contains(t3, 'Started FahCore on PID')
+    QUALIFY row_number() OVER (PARTITION BY client_id, folding_slot ORDER BY line_no DESC) = 1
+),
+later AS (
+    SELECT l.*, starts_with(l.t3, '0x') AND contains(l.t4, 'Completed') AS is_step
+    FROM lines AS l JOIN started AS s ON l.client_id = s.client_id AND l.folding_slot = s.folding_slot
+     AND l.work_unit = s.work_unit AND l.line_no > s.start_line
+),
+gaps AS (
+    SELECT *, date_diff('second', lag(utc_timestamp) OVER (PARTITION BY client_id, folding_slot ORDER BY line_no), utc_timestamp) AS gap
+    FROM later WHERE is_step
+),
+steps AS (
+    SELECT client_id, folding_slot, arg_max(struct_pack(at := utc_timestamp), line_no) AS last, max(gap) AS longest_step_seconds
+    FROM gaps GROUP BY ALL
+),
+running AS (
+    SELECT s.client_id, s.folding_slot, s.work_unit, CASE WHEN p.last IS NULL THEN s.started_at ELSE p.last.at END AS last_progress_at,
+        p.longest_step_seconds, n.captured_at
+    FROM started AS s LEFT JOIN steps AS p ON s.client_id = p.client_id AND s.folding_slot = p.folding_slot
+    JOIN newest AS n ON s.client_id = n.client_id
+    WHERE NOT EXISTS (SELECT 1 FROM later AS l WHERE l.client_id = s.client_id AND l.folding_slot = s.folding_slot
+        AND (contains(l.t3, 'FahCore returned') OR (l.is_step AND contains(l.t4, '100%)'))))
+),
+silent AS (SELECT *, CAST(floor(epoch(captured_at) - epoch(last_progress_at)) AS BIGINT) AS silent_seconds FROM running)
+SELECT client_id, folding_slot, work_unit, last_progress_at, silent_seconds, longest_step_seconds,
+    silent_seconds > 1000 AND silent_seconds > COALESCE(longest_step_seconds, -1) AS stalled
+FROM silent
+"""
+)

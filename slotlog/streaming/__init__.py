@@ -8,16 +8,16 @@ from slotlog.streaming.archive import (
     read_rollup,
     start_archive_load,
 )
-from slotlog.streaming.live import LiveStatusTracker, read_live_status, start_live_status
+from slotlog.streaming.live import LiveTracker, read_live_report, start_live_report
 
 __all__ = [
     "ArchiveLoader",
-    "LiveStatusTracker",
+    "LiveTracker",
     "Rollup",
     "delivered_lines_stream",
     "read_clean_table",
-    "read_live_status",
+    "read_live_report",
     "read_rollup",
     "start_archive_load",
-    "start_live_status",
+    "start_live_report",
 ]

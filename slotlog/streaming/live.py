@@ -1,71 +1,28 @@
-"""Live slot status kept current as captures of each client's ``log.txt`` stream in.
+"""Reports on each client's live log, kept current as captures of its ``log.txt`` stream in.
 
-Every capture holds the live file from its first line up to the capture time, so an earlier
-capture is a prefix of a later one. Each capture is cleaned on its own (dated by its banner,
-rollover within the capture), then reduced to a small per-batch summary:
-
-* per slot, the latest progress line (by event order) and the latest run start, merged across
-  batches by taking maxima, so re-sent or late captures change nothing;
-* the sets of GPU devices, GPU slot bindings and slot CPU names, merged by union.
-
-A ``foreachBatch`` handler writes the summary of batch ``n`` into ``load_batch=n`` partitions
-(replayed batches overwrite their own output) and publishes the status rows of the slots the batch
-touched. The status is one row per slot and hardware variant.
+Every capture holds the live file from its first line up to the capture time, so a client's newest
+capture says all that earlier ones did. A capture may arrive in parts, in any order. Its date comes
+from its first banner and its days from the lines before, so a part alone cannot be read rightly: the
+lines of each client's newest capture are kept, and with every further part the capture is read anew.
+Older captures that arrive late, and captures sent again, change nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slotlog import schemas
-from slotlog.operators import events, hardware, normalize, status
+from slotlog.operators import normalize, status, utc
+from slotlog.plans.fleet import slot_status_of
 from slotlog.sources.lines import kept
-from slotlog.sources.live import live_raw_lines
-from pyspark.sql import types as T
-
-from slotlog.streaming.archive import BATCH_COLUMN, _read_or_empty, _write_batch
-
-SLOT = ["client_id", "folding_slot"]
-
-
-def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
-    return T.StructType(
-        [T.StructField(n, t) for n, t in fields] + [T.StructField(BATCH_COLUMN, T.LongType())]
-    )
-
-
-_S, _TS = T.StringType(), T.TimestampNTZType()
-# Columns of the per-batch summaries, so that a summary no batch has written yet reads as empty.
-PART_SCHEMAS = {
-    "progress": _schema(
-        ("client_id", _S),
-        ("folding_slot", _S),
-        (
-            "latest",
-            T.StructType(
-                [
-                    T.StructField(
-                        "order",
-                        T.StructType(
-                            [
-                                T.StructField("log_timestamp", _TS),
-                                T.StructField("log_file_name", _S),
-                                T.StructField("line_no", T.LongType()),
-                            ]
-                        ),
-                    ),
-                    T.StructField("pct", T.DoubleType()),
-                ]
-            ),
-        ),
-        ("work_start", _TS),
-    ),
-    "devices": _schema(("client_id", _S), ("gpu_number", _S), ("gpu_name", _S)),
-    "bindings": _schema(("client_id", _S), ("folding_slot", _S), ("gpu_number", _S)),
-    "cpus": _schema(("client_id", _S), ("folding_slot", _S), ("cpu_name", _S)),
-}
+from slotlog.sources.live import latest_live_capture, live_raw_lines
+from slotlog.streaming.versions import BATCH_COLUMN, VersionedTable, read_or_empty, write_batch
+
+# A report over live logs: from clean lines with their ``captured_at``, one capture for each client, to rows with a ``client_id``.
+Report = Callable[[DataFrame], DataFrame]
 
 
 def live_captures_stream(spark: SparkSession, landing: str, **options) -> DataFrame:
@@ -82,113 +39,58 @@ def clean_captures(captures: DataFrame, chunk_lines: int = normalize.DEFAULT_CHU
     return normalize.clean_lines(raw, chunk_lines, extra_key=("captured_at",))
 
 
-def _progress_summary(clean: DataFrame) -> DataFrame:
-    """Per slot: the latest progress line with its order key, and the latest run start."""
-    units = events.work_unit_lines(clean)
-    is_progress = F.col("t4").contains(status.PROGRESS_MARK)
-    order = F.when(
-        is_progress & F.col("log_timestamp").isNotNull(),
-        F.struct("log_timestamp", "log_file_name", "line_no"),
-    )
-    latest = F.max_by(
-        F.struct(
-            order.alias("order"),
-            status.progress_percent(F.col("t4")).alias("pct"),
-        ),
-        order,
-    )
-    is_start = F.col("t3").contains(status.RUN_START_MARK)
-    return units.groupBy(*SLOT).agg(
-        latest.alias("latest"),
-        F.max(F.when(is_start, F.col("log_timestamp"))).alias("work_start"),
-    )
-
-
-class LiveStatusTracker:
-    """``foreachBatch`` handler keeping per-slot live status under ``root``."""
-
-    def __init__(self, root: str, chunk_lines: int = normalize.DEFAULT_CHUNK_LINES):
+def slot_status(clean: DataFrame) -> DataFrame:
+    """Hardware, latest progress and last run start of every slot."""
+    return slot_status_of(clean.drop("captured_at"))
+
+
+def stalled_slots(clean: DataFrame) -> DataFrame:
+    """Slots whose job still runs, how long they have been silent, and whether they seem to hang."""
+    taken = clean.select("client_id", "captured_at").distinct()
+    return status.stalled_slots(utc.utc_line_times(clean, keep=status.JOB_COLUMNS), taken)
+
+
+class LiveTracker:
+    """``foreachBatch`` handler that keeps a report on live logs under ``root``.
+
+    ``captures`` has the lines of each client's newest capture, ``clients`` the index to them, and
+    ``published`` the rows of the report that each batch changed.
+    """
+
+    def __init__(self, root: str, report: Report = slot_status):
         self.root = root.rstrip("/")
-        self.chunk_lines = chunk_lines
+        self.report = report
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    @property
+    def captures(self) -> VersionedTable:
+        return VersionedTable(f"{self.root}/captures", f"{self.root}/clients", schemas.LIVE_LINES, ["client_id"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch_id = int(batch_id)
-        tag = F.lit(batch_id).cast("long")
-        clean = clean_captures(batch, self.chunk_lines).drop("captured_at").persist()
+        spark, batch_id = batch.sparkSession, int(batch_id)
+        sent = batch.select(*schemas.LIVE_LINES.names)
+        earlier = self.captures.newest(spark, of=sent, before=batch_id)
+        self.captures.write(latest_live_capture(earlier.unionByName(sent)), batch_id)
+        clean = clean_captures(self.captures.written(spark, batch_id)).persist()  # reports read it in several branches
         try:
-            parts = {
-                "progress": _progress_summary(clean),
-                "devices": hardware.gpu_devices(clean),
-                "bindings": clean.filter(F.col("t2").contains(hardware.GPU_BINDING_MARK))
-                .select(
-                    "client_id",
-                    F.regexp_substr("t1", F.lit(r"\d+")).alias("folding_slot"),
-                    F.col("t3").alias("gpu_number"),
-                )
-                .distinct(),
-                "cpus": hardware.slot_cpus(events.work_unit_lines(clean)),
-            }
-            for name, df in parts.items():
-                _write_batch(df.withColumn(BATCH_COLUMN, tag), self.path(name), [BATCH_COLUMN])
+            write_batch(self.report(clean), f"{self.root}/published", batch_id)
         finally:
             clean.unpersist()
-        def written(name: str) -> DataFrame:
-            df = _read_or_empty(spark, self.path(name), PART_SCHEMAS[name])
-            return df.filter(F.col(BATCH_COLUMN) == batch_id).select(*SLOT)
-
-        touched = written("progress").unionByName(written("cpus")).distinct()
-        published = read_live_status(spark, self.root, upto=batch_id).join(touched, SLOT, "left_semi")
-        _write_batch(published.withColumn(BATCH_COLUMN, tag), self.path("published"), [BATCH_COLUMN])
-
-
-def read_live_status(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
-    """Current status of every slot: hardware rows with latest progress and run start."""
-    root = root.rstrip("/")
-
-    def part(name: str) -> DataFrame:
-        df = _read_or_empty(spark, f"{root}/{name}", PART_SCHEMAS[name])
-        if upto is not None:
-            df = df.filter(F.col(BATCH_COLUMN) <= upto)
-        return df.drop(BATCH_COLUMN)
-
-    progress = (
-        part("progress")
-        .groupBy(*SLOT)
-        .agg(
-            F.max_by("latest", F.col("latest.order")).alias("latest"),
-            F.max("work_start").alias("work_start"),
-        )
-        .select(
-            *SLOT,
-            F.col("latest.pct").alias("slot_progress"),
-            F.col("latest.order.log_timestamp").alias("progress_timestamp"),
-            "work_start",
-        )
-    )
-    devices = part("devices").distinct()
-    bindings = (
-        part("bindings")
-        .distinct()
-        .join(devices, ["client_id", "gpu_number"], "left")
-        .select("client_id", "folding_slot", "gpu_number", "gpu_name")
-    )
-    slots = hardware.slot_hardware(part("cpus").distinct(), bindings)
-    return status.slot_status(slots, progress)
-
-
-def start_live_status(
-    captures: DataFrame,
-    root: str,
-    checkpoint: str,
-    available_now: bool = True,
-    chunk_lines: int = normalize.DEFAULT_CHUNK_LINES,
+        self.captures.publish(sent.select("client_id").distinct(), batch_id)
+
+
+def read_live_report(spark: SparkSession, root: str, report: Report = slot_status) -> DataFrame:
+    """The current rows of a report kept by :class:`LiveTracker`."""
+    tracker = LiveTracker(root, report)
+    columns = report(clean_captures(spark.createDataFrame([], schemas.LIVE_LINES))).schema
+    published = read_or_empty(spark, f"{tracker.root}/published", columns.add(BATCH_COLUMN, "long"))
+    current = tracker.captures.versions(spark)
+    return published.join(current, ["client_id", BATCH_COLUMN], "left_semi").drop(BATCH_COLUMN)
+
+
+def start_live_report(
+    captures: DataFrame, root: str, checkpoint: str, report: Report = slot_status, available_now: bool = True
 ) -> StreamingQuery:
-    """Start keeping live slot status under ``root`` from a stream of live capture lines."""
-    tracker = LiveStatusTracker(root, chunk_lines)
-    writer = captures.writeStream.foreachBatch(tracker).option("checkpointLocation", checkpoint)
+    """Start keeping a report under ``root`` current from a stream of live capture lines."""
+    writer = captures.writeStream.foreachBatch(LiveTracker(root, report)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

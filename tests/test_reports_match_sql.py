@@ -4,6 +4,9 @@ import pytest
 
 from slotlog.plans import report_sql as S
 from slotlog.plans import reports as R
+from slotlog.sources.live import latest_live_capture
+from slotlog.sources.tables import LogTables
+from slotlog.streaming.live import clean_captures, stalled_slots
 from tests.compare import diff_rows
 
 REPORT_SQL = {
@@ -96,3 +99,9 @@ def test_report_matches_sql_on_dirty_tables(spark, odd_folder, name):
 def test_report_matches_sql_on_sample_tables(spark, small_folder, name):
     df = getattr(R, name)(spark, small_folder)
     assert diff_rows(df, small_folder, REPORT_SQL[name]) is None
+
+
+def test_stalled_slots_match_sql(spark, odd_folder, small_folder):
+    for folder in (odd_folder, small_folder):
+        captures = latest_live_capture(LogTables(spark, folder).live_lines)
+        assert diff_rows(stalled_slots(clean_captures(captures)), folder, S.STALLED_SLOTS) is None

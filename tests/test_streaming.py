@@ -93,12 +93,12 @@ def _captures(spark, ends):
 
 
 def test_live_status_ignores_late_and_repeated_captures(spark, scratch):
-    tracker = live.LiveStatusTracker(os.path.join(scratch, "live"))
+    tracker = live.LiveTracker(os.path.join(scratch, "live"))
     tracker(_captures(spark, [2]), 0)
     tracker(_captures(spark, [0, 1, 1]), 1)  # older captures arriving late, one sent twice
     tracker(_captures(spark, [0]), 1)  # batch 1 replayed with other content is replaced
     tracker(_captures(spark, [1]), 2)
-    got = live.read_live_status(spark, tracker.root)
+    got = live.read_live_report(spark, tracker.root)
     latest = _captures(spark, [2])
     clean = normalize.clean_lines(kept(live_raw_lines(latest)).drop("captured_at"))
     assert _sorted(got) == _sorted(slot_status_of(clean))
@@ -107,6 +107,24 @@ def test_live_status_ignores_late_and_repeated_captures(spark, scratch):
     assert str(row.progress_timestamp) == "2024-05-01 00:10:00"
 
 
+def test_captures_that_arrive_in_parts_read_as_a_whole(spark, scratch):
+    whole = _captures(spark, [2])
+    for report, order in ((live.slot_status, (2, 0, 1)), (live.stalled_slots, (1, 2, 0))):
+        tracker = live.LiveTracker(os.path.join(scratch, report.__name__), report)
+        for batch, part in enumerate(order):
+            tracker(whole.filter(F.col("line_no") % 3 == part), batch)
+        assert _sorted(live.read_live_report(spark, tracker.root, report)) == _sorted(report(live.clean_captures(whole)))
+
+
+def test_a_batch_opens_only_partitions_of_its_own_files(spark, scratch):
+    loader = archive.ArchiveLoader(os.path.join(scratch, "out"))
+    for number, key in enumerate(FILES):
+        loader(_batch(spark, [key]), number)
+    second = spark.createDataFrame([list(FILES)[1]], "client_id string, log_file_name string")
+    opened = [path for path in loader.table.newest(spark, of=second).inputFiles() if "/clean/" in path]
+    assert opened and all("/client_id=c1/load_batch=1/" in path for path in opened)
+
+
 def test_text_landing_stream_equals_batch_clean(spark, scratch):
     landing = os.path.join(scratch, "landing")
     texts = {
@@ -137,12 +155,12 @@ def test_batches_without_rollup_rows_and_slots_without_gpus(spark, scratch):
     loader(_batch(spark, [("c2", "log-20240301-230000.txt")]), 1)
     assert archive.read_rollup(spark, loader.root, archive.CREDIT_TOTALS).count() == 1
 
-    tracker = live.LiveStatusTracker(os.path.join(scratch, "live"))
+    tracker = live.LiveTracker(os.path.join(scratch, "live"))
     cpu_only = [
         ("c9", "2024-05-01 00:00:00", 1, "****** Log Started 2024-04-30T22:00:00Z ******"),
         ("c9", "2024-05-01 00:00:00", 2, "22:00:02:WU00:FS00:0xa7:     CPU: Example CPU"),
     ]
     df = spark.createDataFrame(cpu_only, "client_id string, c string, line_no bigint, message string")
     tracker(df.select("client_id", F.col("c").cast("timestamp_ntz").alias("captured_at"), "line_no", "message"), 0)
-    rows = live.read_live_status(spark, tracker.root).collect()
+    rows = live.read_live_report(spark, tracker.root).collect()
     assert [(r.processor_name, r.processor_type, r.slot_progress) for r in rows] == [("Example CPU", "CPU", None)]
