@@ -1224,14 +1224,14 @@ gaps AS (
     SELECT *, date_diff('second', lag(utc_timestamp) OVER (PARTITION BY client_id, folding_slot ORDER BY line_no), utc_timestamp) AS gap
     FROM later WHERE is_step
 ),
-steps AS (
+job_steps AS (
     SELECT client_id, folding_slot, arg_max(struct_pack(at := utc_timestamp), line_no) AS last, max(gap) AS longest_step_seconds
     FROM gaps GROUP BY ALL
 ),
 running AS (
     SELECT s.client_id, s.folding_slot, s.work_unit, CASE WHEN p.last IS NULL THEN s.started_at ELSE p.last.at END AS last_progress_at,
         p.longest_step_seconds, n.captured_at
-    FROM started AS s LEFT JOIN steps AS p ON s.client_id = p.client_id AND s.folding_slot = p.folding_slot
+    FROM started AS s LEFT JOIN job_steps AS p ON s.client_id = p.client_id AND s.folding_slot = p.folding_slot
     JOIN newest AS n ON s.client_id = n.client_id
     WHERE NOT EXISTS (SELECT 1 FROM later AS l WHERE l.client_id = s.client_id AND l.folding_slot = s.folding_slot
         AND (contains(l.t3, 'FahCore returned') OR (l.is_step AND contains(l.t4, '100%)'))))
