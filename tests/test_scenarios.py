@@ -219,8 +219,10 @@ def test_first_date_counts_events_of_unknown_credit(spark):
     rows = [("c1", "00", "2024-03-05", 10.0), ("c1", "01", "2024-03-02", None), ("c1", "00", "2024-03-06", 20.0)]
     ev = spark.createDataFrame(rows, "client_id string, folding_slot string, log_date string, credits_attributed double")
     ev = ev.withColumn("log_date", ev.log_date.cast("date"))
-    (row,) = credits.credit_summary(ev).collect()
-    assert (str(row.first_date), row.total_credits_attributed, row.mean_credits_attributed) == ("2024-03-02", 30.0, 15.0)
+    rows = credits.credit_summary(ev).orderBy("folding_slot").collect()
+    assert [(r.folding_slot, str(r.first_date), r.total_credits_attributed, r.mean_credits_attributed) for r in rows] == [
+        ("00", "2024-03-02", 30.0, 15.0), ("01", "2024-03-02", None, None)
+    ]
 
 
 def test_credit_summary_and_all_slots(spark):
