@@ -1089,10 +1089,8 @@ FROM results GROUP BY ALL
 """
 )
 
-PROCESSOR_TOTALS = (
-    "WITH"
-    + _BY_MACHINE
-    + r""", file_gpus AS (
+# The processor of every slot by the lines of one file, and the credits and step times to count toward it.
+_PROCESSORS = r""", file_gpus AS (
     SELECT b.client_id, b.log_file_name, regexp_extract(b.t1, '\d+') AS folding_slot, substr(d.t6, 3) AS name
     FROM clean AS b JOIN clean AS d ON b.client_id = d.client_id AND b.log_file_name = d.log_file_name
         AND regexp_matches(d.t1, 'GPU \d') AND regexp_extract(d.t1, '\d+') = b.t3
@@ -1119,7 +1117,13 @@ amounts AS (
     UNION ALL
     SELECT client_id, log_file_name, folding_slot, NULL, step_time_diff FROM step_durations
 )
-SELECT processor_name, processor_type, COALESCE(sum(credits), 0) AS total_credits,
+"""
+
+PROCESSOR_TOTALS = (
+    "WITH"
+    + _BY_MACHINE
+    + _PROCESSORS
+    + """SELECT processor_name, processor_type, COALESCE(sum(credits), 0) AS total_credits,
     COALESCE(sum(seconds), 0) / 3600.0 AS processing_hours,
     COALESCE(sum(credits), 0) / NULLIF(COALESCE(sum(seconds), 0) / 3600.0, 0) AS credits_per_hour
 FROM amounts LEFT JOIN processors USING (client_id, log_file_name, folding_slot) GROUP BY ALL
@@ -1128,10 +1132,8 @@ FROM amounts LEFT JOIN processors USING (client_id, log_file_name, folding_slot)
 
 # True times -------------------------------------------------------------------------------------
 
-# Clean lines, live ones included, with the UTC date that core banners give them.
-_UTC = (
-    _WITH_LIVE
-    + r""", secs AS (
+# Clean lines with the UTC date that core banners give them.
+_UTC_STEPS = r""", secs AS (
     SELECT *, CASE WHEN regexp_full_match(log_time, '\d\d:\d\d:\d\d') THEN epoch(TRY_CAST(log_time AS TIME)) END AS sec,
         TRY_CAST(NULLIF(regexp_extract(message, ' Log Started (\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z', 1), '') AS TIMESTAMP) AS started
     FROM clean
@@ -1162,7 +1164,7 @@ utc AS (
     FROM based
 )
 """
-)
+_UTC = _WITH_LIVE + _UTC_STEPS
 
 UTC_LINE_TIMES = "WITH" + _UTC + "SELECT client_id, log_file_name, line_no, utc_date, utc_timestamp, is_anchored FROM utc"
 
@@ -1242,3 +1244,132 @@ SELECT client_id, folding_slot, work_unit, last_progress_at, silent_seconds, lon
 FROM silent
 """
 )
+
+# Histories --------------------------------------------------------------------------------------
+
+JOBS = (
+    "WITH"
+    + _UTC
+    + r""", starts AS (SELECT client_id, log_file_name, min(utc_timestamp) AS start FROM utc GROUP BY ALL),
+known AS (SELECT client_id, log_file_name, max(machine_id) AS machine_id FROM file_machines GROUP BY ALL),
+sole AS (SELECT client_id, CASE WHEN count(DISTINCT machine_id) = 1 THEN max(machine_id) END AS machine_id FROM file_machines GROUP BY ALL),
+slot_lines AS (
+    SELECT client_id, log_file_name, line_no, utc_timestamp, substr(t2, 3) AS folding_slot, t1 AS work_unit, t3, t4, t5, FALSE AS error
+    FROM utc WHERE regexp_matches(t2, 'FS\d')
+    UNION ALL
+    SELECT client_id, log_file_name, line_no, NULL, substr(t3, 3), t2, '', '', '', TRUE
+    FROM utc WHERE t1 = 'ERROR' AND starts_with(t3, 'FS') AND NOT regexp_matches(t2, 'FS\d')
+),
+placed AS (
+    SELECT l.*, COALESCE(k.machine_id, o.machine_id) AS machine_id,
+        row_number() OVER (ORDER BY s.start NULLS LAST, l.log_file_name, l.line_no) AS place
+    FROM slot_lines AS l JOIN starts AS s ON l.client_id = s.client_id AND l.log_file_name = s.log_file_name
+    LEFT JOIN known AS k ON l.client_id = k.client_id AND l.log_file_name = k.log_file_name
+    LEFT JOIN sole AS o ON l.client_id = o.client_id
+),
+numbered AS (
+    SELECT *, CAST(count(*) FILTER (WHERE contains(t3, 'Downloading')) OVER (
+            PARTITION BY client_id, machine_id, folding_slot, work_unit ORDER BY place) AS BIGINT) AS job_number
+    FROM placed
+),
+jobs AS (
+    SELECT client_id, machine_id, folding_slot, work_unit, job_number,
+        arg_min(struct_pack(core := t3, project := TRY_CAST(regexp_extract(t5, '\d+') AS BIGINT)), place)
+            FILTER (WHERE starts_with(t3, '0x') AND t4 = 'Project') AS named,
+        arg_min(struct_pack(t := utc_timestamp), place) FILTER (WHERE contains(t3, 'Downloading')) AS fetched,
+        arg_min(struct_pack(t := utc_timestamp), place) FILTER (WHERE contains(t3, 'Started FahCore')) AS began,
+        arg_min(struct_pack(t := utc_timestamp), place) FILTER (WHERE contains(t3, 'Final')) AS final,
+        count(*) FILTER (WHERE contains(t3, 'Started FahCore')) AS n_starts,
+        sum(TRY_CAST(regexp_extract(t3, '\d+') AS DOUBLE)) FILTER (WHERE contains(t3, 'Final')) AS credits,
+        bool_or(starts_with(t3, '0x')) AS ran, min(place) FILTER (WHERE NOT error) AS first_line, max(place) FILTER (WHERE error) AS last_error
+    FROM numbered GROUP BY ALL
+),
+ended AS (
+    SELECT *, lead(job_number) OVER (PARTITION BY client_id, machine_id, folding_slot, work_unit ORDER BY job_number) AS next_job FROM jobs
+)
+SELECT client_id, machine_id, folding_slot, work_unit, job_number, named.project AS project, named.core AS core,
+    fetched.t AS downloaded_at, began.t AS started_at, final.t AS credited_at, n_starts, credits,
+    CASE WHEN final IS NOT NULL THEN 'credited' WHEN last_error > first_line THEN 'failed'
+        WHEN next_job IS NOT NULL THEN 'dropped' ELSE 'open' END AS outcome
+FROM ended WHERE job_number > 0 OR ran
+"""
+)
+
+PROCESSOR_PERIODS = (
+    "WITH"
+    + _BY_MACHINE
+    + _UTC_STEPS
+    + _PROCESSORS
+    + r""", starts AS (SELECT client_id, log_file_name, min(utc_timestamp) AS start FROM utc GROUP BY ALL),
+sums AS (SELECT client_id, log_file_name, folding_slot, sum(credits) AS credits, sum(seconds) AS seconds FROM amounts GROUP BY ALL),
+slot_files AS (
+    SELECT client_id, log_file_name, substr(t2, 3) AS folding_slot, min(utc_timestamp) AS first_at, max(utc_timestamp) AS last_at
+    FROM utc WHERE regexp_matches(t2, 'FS\d') GROUP BY ALL
+),
+equipped AS (
+    SELECT f.*, s.start, a.credits, a.seconds,
+        CASE WHEN p.processor_name IS NOT NULL THEN struct_pack(name := p.processor_name, kind := p.processor_type) END AS here
+    FROM slot_files AS f JOIN starts AS s USING (client_id, log_file_name)
+    LEFT JOIN sums AS a USING (client_id, log_file_name, folding_slot)
+    LEFT JOIN processors AS p USING (client_id, log_file_name, folding_slot)
+),
+filled_in AS (
+    SELECT *, last_value(here IGNORE NULLS) OVER (PARTITION BY client_id, folding_slot ORDER BY start NULLS LAST, log_file_name) AS processor
+    FROM equipped
+),
+changes AS (
+    SELECT *, row_number() OVER w = 1 OR lag(processor) OVER w IS DISTINCT FROM processor AS changed
+    FROM filled_in WINDOW w AS (PARTITION BY client_id, folding_slot ORDER BY start NULLS LAST, log_file_name)
+),
+periods AS (
+    SELECT *, count(*) FILTER (WHERE changed) OVER (PARTITION BY client_id, folding_slot ORDER BY start NULLS LAST, log_file_name) AS period_number
+    FROM changes
+)
+SELECT split_part(client_id, chr(1), 1) AS client_id, NULLIF(split_part(client_id, chr(1), 2), '') AS machine_id, folding_slot, period_number,
+    processor.name AS processor_name, processor.kind AS processor_type, min(first_at) AS valid_from, max(last_at) AS valid_to,
+    COALESCE(sum(credits), 0) AS total_credits, COALESCE(sum(seconds), 0) / 3600.0 AS processing_hours,
+    COALESCE(sum(credits), 0) / NULLIF(COALESCE(sum(seconds), 0) / 3600.0, 0) AS credits_per_hour
+FROM periods GROUP BY ALL
+"""
+)
+
+SLOT_WEEKS = (
+    "WITH"
+    + _UTC
+    + r""", with_time AS (SELECT * FROM utc WHERE utc_timestamp IS NOT NULL),
+ends AS (SELECT client_id, log_file_name, max(utc_timestamp) AS file_end FROM with_time GROUP BY ALL),
+logged AS (
+    SELECT client_id, log_file_name, unnest(generate_series(CAST(epoch(first) AS BIGINT), CAST(epoch(last) AS BIGINT) - 1)) AS second
+    FROM (SELECT client_id, log_file_name, utc_date, min(utc_timestamp) AS first, max(utc_timestamp) AS last FROM with_time GROUP BY ALL)
+),
+slot_lines AS (
+    SELECT client_id, log_file_name, line_no, substr(t2, 3) AS slot, t1 AS label, t3, utc_timestamp
+    FROM with_time WHERE regexp_matches(t2, 'FS\d')
+),
+next_ends AS (
+    SELECT *, first_value(CASE WHEN contains(t3, 'FahCore returned') THEN utc_timestamp END IGNORE NULLS) OVER w AS returned,
+        first_value(CASE WHEN contains(t3, 'Download complete') OR contains(t3, 'Upload complete') THEN utc_timestamp END IGNORE NULLS) OVER w AS moved
+    FROM slot_lines
+    WINDOW w AS (PARTITION BY client_id, log_file_name, slot, label ORDER BY line_no ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+),
+spans AS (
+    SELECT client_id, log_file_name, slot, TRUE AS runs, utc_timestamp AS first, COALESCE(returned, file_end) AS last
+    FROM next_ends JOIN ends USING (client_id, log_file_name) WHERE contains(t3, 'Started FahCore on PID')
+    UNION ALL
+    SELECT client_id, log_file_name, slot, FALSE, utc_timestamp, COALESCE(moved, file_end)
+    FROM next_ends JOIN ends USING (client_id, log_file_name) WHERE contains(t3, 'Downloading') OR contains(t3, 'Uploading')
+),
+busy AS (
+    SELECT client_id, log_file_name, slot, second, bool_or(runs) AS runs
+    FROM (SELECT * EXCLUDE (first, last), unnest(generate_series(CAST(epoch(first) AS BIGINT), CAST(epoch(last) AS BIGINT) - 1)) AS second
+          FROM spans WHERE last > first)
+    GROUP BY ALL
+)
+SELECT client_id, slot AS folding_slot, CAST(date_trunc('week', make_timestamp(second * 1000000)) AS DATE) AS week_start,
+    count(*) / 3600.0 AS log_hours, count(*) FILTER (WHERE runs) / 3600.0 AS running_hours,
+    count(*) FILTER (WHERE NOT runs) / 3600.0 AS transfer_hours, count(*) FILTER (WHERE runs IS NULL) / 3600.0 AS waiting_hours
+FROM (SELECT DISTINCT client_id, log_file_name, slot FROM slot_lines) JOIN logged USING (client_id, log_file_name)
+LEFT JOIN busy USING (client_id, log_file_name, slot, second)
+GROUP BY ALL
+"""
+)

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlog.operators import (
+    activity,
     audit,
     credits,
     enrich,
     events,
     hardware,
+    ledger,
     machines,
     network,
     normalize,
@@ -25,9 +27,11 @@ from slotlog.operators import (
     status,
     uptime,
     utc,
+    waiting,
 )
 from slotlog.operators.scan import running_sum
 from slotlog.plans.fleet import FleetLogs, hardware_of, slot_status_of
+from slotlog.plans.stored import store_once
 from slotlog.sources import lines
 
 
@@ -669,3 +673,36 @@ def hourly_uptime(spark: SparkSession, folder: str) -> DataFrame:
 def error_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Recurring warnings and errors: how many clients each hits, since when, and its worst day."""
     return utc.diagnostic_patterns(FleetLogs(spark, folder).live_and_archive)
+
+
+# Histories -------------------------------------------------------------------------------------
+
+
+def job_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per job a slot was given: project, core, times, restarts, credits and outcome."""
+    f = FleetLogs(spark, folder)
+    stretches = store_once(ledger.job_stretches(f.live_and_archive, f.chunk_lines), "job-stretches")
+    return ledger.job_ledger(stretches, f.tables.file_machines)
+
+
+def slot_hardware_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which processor each slot had from when to when, and what it earned in that time."""
+    f = FleetLogs(spark, folder, by_machine=True)
+    spans = store_once(ledger.slot_files(f.clean), "slot-files")
+    return ledger.slot_hardware_history(spans, machines.file_processors(f.clean), f.credits, f.segmented)
+
+
+def weekly_idle_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Why slots stand idle: hours per client, slot and week spent computing, moving data or waiting."""
+    f = FleetLogs(spark, folder)
+    return waiting.weekly_idle(store_once(waiting.slot_marks(f.live_and_archive), "slot-marks"))
+
+
+def daily_activity(spark: SparkSession, folder: str, fleet: FleetLogs | None = None) -> DataFrame:
+    """Mergeable daily sketches of active clients, contacted servers and credits."""
+    return activity.daily_activity((fleet or FleetLogs(spark, folder)).work_units)
+
+
+def rolling_activity_approx(spark: SparkSession, folder: str, days: int = activity.DEFAULT_DAYS) -> DataFrame:
+    """Active clients, contacted servers and typical credits over the ``days`` days up to each date."""
+    return activity.rolling_activity(store_once(daily_activity(spark, folder), "daily-activity"), days)

@@ -82,6 +82,9 @@ REPORT_SQL = {
     "utc_line_times": S.UTC_LINE_TIMES,
     "hourly_uptime": S.HOURS_LOGGED,
     "error_patterns": S.DIAGNOSTIC_PATTERNS,
+    "job_ledger": S.JOBS,
+    "slot_hardware_history": S.PROCESSOR_PERIODS,
+    "weekly_idle_report": S.SLOT_WEEKS,
 }
 
 
@@ -94,7 +97,8 @@ def test_report_matches_sql_on_dirty_tables(spark, odd_folder, name):
 @pytest.mark.parametrize(
     "name", ["archive_clean_load", "daily_credit_report", "slot_status_report", "step_durations", "file_clock_offsets",
      "core_throughput", "completion_forecast", "server_speed_report", "client_daily_report", "machine_report",
-     "abandoned_runs", "project_yield_report", "processor_yield_report", "utc_line_times", "hourly_uptime", "error_patterns"]
+     "abandoned_runs", "project_yield_report", "processor_yield_report", "utc_line_times", "hourly_uptime", "error_patterns",
+     "job_ledger", "slot_hardware_history", "weekly_idle_report"]
 )
 def test_report_matches_sql_on_sample_tables(spark, small_folder, name):
     df = getattr(R, name)(spark, small_folder)
