@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -29,6 +30,10 @@ from pyspark.sql import functions as F
 from slotlog.llm.frames import materialised
 
 ARC_FIELDS = {1: ("url", "ip", "date", "type"), 2: ("url", "ip", "date", "type", "code", "checksum", "location", "offset", "file")}
+# Stands in for the header of what is no whole record, so that its bytes are kept.
+DAMAGED = {"url": "about:damaged", "ip": "0.0.0.0", "date": "1970", "type": "application/octet-stream"}
+_DATE = re.compile(r"\d{1,14}")
+_EMPTY_LINE = re.compile(rb"\r?\n\r?\n")
 _RECORDS = pa.schema(
     [("record_id", pa.string()), ("url", pa.string()), ("ip", pa.string()), ("date", pa.string()), ("type", pa.string())]
     + [("http", pa.binary()), ("payload", pa.binary()), ("digest", pa.string()), ("block_digest", pa.string())]
@@ -54,34 +59,63 @@ def _unpacked(data: bytes) -> bytes:
 
 
 def _split_http(block: bytes) -> tuple[bytes, bytes]:
-    """The HTTP header with its closing empty line, if there is one, and the payload."""
-    end = block.find(b"\r\n\r\n") if block.startswith(b"HTTP/") else -4
-    return block[: end + 4], block[end + 4 :]
+    """The HTTP header with its closing empty line, if there is one, and the payload.
+
+    Old servers end lines with a plain line feed, so either line end counts. A header without an empty line
+    after it has no payload.
+    """
+    if not block.startswith(b"HTTP/"):
+        return b"", block
+    end = _EMPTY_LINE.search(block)
+    at = end.end() if end else len(block)
+    return block[:at], block[at:]
+
+
+def _header(line: bytes, version: int) -> tuple[dict[str, str], int] | None:
+    """The fields of a header line and the length it declares, null if it is none of this version.
+
+    Only the address may hold spaces, so fields are split off from the right.
+    """
+    names = ARC_FIELDS[version]
+    *values, size = line.decode("utf-8", "replace").rstrip("\r").rsplit(" ", len(names))
+    if len(values) != len(names) or not (size.isascii() and size.isdigit()) or not _DATE.fullmatch(values[2]):
+        return None
+    return dict(zip(names, values)), int(size)
 
 
 def parse_arc(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """Place, header fields and block of each record of an ARC file, without the one that names its version.
 
-    Records end after the declared length, whatever their content. A file that breaks off, or a header line
-    that fits no version, raises an error.
+    Records end after the declared length, whatever their content. What stands where a header line should be
+    and is none, up to the next header line, becomes a record with the fields of ``DAMAGED``, and so does a
+    last record that breaks off.
     """
-    at, version = 0, 1
+    at, version, damaged = 0, 1, None
     while at < len(data):
-        if data[at : at + 1] in (b"\n", b"\r"):
-            at += 1
+        line_end = data.find(b"\n", at)
+        line_end = len(data) if line_end < 0 else line_end
+        if damaged is None and not data[at:line_end].strip():
+            at = line_end + 1
+            continue
+        line = data[at:line_end]
+        about = line.startswith(b"filedesc:")
+        # The record that names the version has a header of that version itself.
+        found = (_header(line, 2) or _header(line, 1)) if about else _header(line, version)
+        end = line_end + 1 + found[1] if found else 0
+        if found is None or end > len(data):
+            damaged, at = at if damaged is None else damaged, line_end + 1
             continue
-        line_end = data.index(b"\n", at)
-        *values, size = data[at:line_end].decode("utf-8", "replace").split(" ")
-        begin, end = line_end + 1, line_end + 1 + int(size)
-        if end > len(data):
-            raise ValueError(f"record at byte {at} breaks off")
-        if values[0].startswith("filedesc:"):
-            version = int(data[begin:end].split(b" ", 1)[0])
-        elif len(values) != len(ARC_FIELDS[version]):
-            raise ValueError(f"record at byte {at} has no version {version} header")
+        if damaged is not None:
+            yield damaged, DAMAGED, data[damaged:at]
+            damaged = None
+        block = data[line_end + 1 : end]
+        if about:
+            version = 2 if block.startswith(b"2") else 1
         else:
-            yield at, dict(zip(ARC_FIELDS[version], values)), data[begin:end]
+            yield at, found[0], block
         at = end
+    if damaged is not None:
+        yield damaged, DAMAGED, data[damaged:]
 
 
 def _arc_rows(name: str, data: bytes) -> Iterator[tuple]:
@@ -143,7 +177,7 @@ def convert_arc(spark: SparkSession, arc_folder: str, warc_folder: str, latest:
         field("WARC-Type", kind),
         field("WARC-Record-ID", F.col("record_id")),
         field("WARC-Date", F.col("date")),
-        field("WARC-Target-URI", F.col("url")),
+        field("WARC-Target-URI", F.replace("url", F.lit(" "), F.lit("%20"))),
         field("WARC-IP-Address", F.when(F.col("ip") != "0.0.0.0", F.col("ip"))),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         field("WARC-Block-Digest", F.when(~is_revisit, F.concat(F.lit("sha1:"), "block_digest"))),
@@ -178,8 +212,9 @@ def _parse_warc(data: bytes) -> Iterator[tuple]:
         pairs = (line.split(": ", 1) for line in data[at:end].decode("utf-8", "replace").split("\r\n")[1:] if line)
         header = {name.lower(): value for name, value in pairs}
         at = end + int(header["content-length"])
-        digest = header.get("warc-payload-digest", "").removeprefix("sha1:")
-        yield (*map(header.get, names), digest, *_split_http(data[end:at]))
+        http, payload = _split_http(data[end:at])
+        digest = None if header["warc-type"] == "revisit" else _digest(payload)
+        yield (*map(header.get, names), digest, http, payload)
 
 
 def _warc_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +225,10 @@ def _warc_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all WARC files in a folder; a revisit has no payload of its own."""
+    """The records of all WARC files in a folder, with digests of the payloads found there.
+
+    A revisit has no payload of its own, and so no digest.
+    """
     files = spark.read.format("binaryFile").load(folder).select("content")
     return files.mapInArrow(_warc_records, _ddl(_WARC))
 
@@ -207,7 +245,9 @@ def archived_payloads(records: DataFrame, page: Column) -> DataFrame:
         )
     )
     responses = rows.where("record_type <> 'revisit'").select(
-        F.col("record_id").alias("refers_to_id"), F.col("page").alias("refers_to"), F.col("payload_bytes").alias("full_bytes")
+        F.col("record_id").alias("refers_to_id"), F.col("page").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"),
+        F.col("payload_digest").alias("full_digest"),
     )
     size = F.coalesce("full_bytes", "payload_bytes").alias("payload_bytes")
-    return rows.join(responses, "refers_to_id", "left").select("page", size, "payload_digest", "record_type", "refers_to")
+    digest = F.coalesce("full_digest", "payload_digest").alias("payload_digest")
+    return rows.join(responses, "refers_to_id", "left").select("page", size, digest, "record_type", "refers_to")
