@@ -145,7 +145,8 @@ class BytePairs:
 
         with_ranks = (lambda ranks: once(self.common.literal, lambda common: all_ids(ranks, common))) if self.common else (lambda ranks: all_ids(ranks, None))
         joined = F.array_join(once(self.ranks.literal, with_ranks), " ")
-        return F.when(joined == "", F.array().cast("array<int>")).otherwise(F.split(joined, " ").cast("array<int>"))
+        numbers = lambda ids: F.when(ids == "", F.array().cast("array<int>")).otherwise(F.split(ids, " ").cast("array<int>"))
+        return once(joined, numbers)
 
     def decode(self, ids: str | Column) -> Column:
         """The bytes that token ids stand for. Pieces may end within a character, so this is no text."""
