@@ -122,7 +122,20 @@ def test_a_batch_opens_only_partitions_of_its_own_files(spark, scratch):
         loader(_batch(spark, [key]), number)
     second = spark.createDataFrame([list(FILES)[1]], "client_id string, log_file_name string")
     opened = [path for path in loader.table.newest(spark, of=second).inputFiles() if "/clean/" in path]
-    assert opened and all("/client_id=c1/load_batch=1/" in path for path in opened)
+    assert opened and all("/clean/load_batch=1/" in path for path in opened)
+
+
+def test_a_batch_writes_no_folder_or_file_per_client(spark, scratch):
+    clients = {(f"c{i}", "log-20240301-230000.txt"): ["23:00:00:WU00:FS00:Final credit estimate, 1.00 points"] for i in range(40)}
+    loader = archive.ArchiveLoader(os.path.join(scratch, "out"))
+    loader(raw_lines(spark, clients).drop("log_date"), 0)
+    captures = _captures(spark, [2]).crossJoin(spark.range(40)).withColumn("client_id", F.col("id").cast("string")).drop("id")
+    tracker = live.LiveTracker(os.path.join(scratch, "live"))
+    tracker(captures, 0)
+    for table in (loader.table, tracker.captures):
+        assert [name for name in os.listdir(table.path) if "=" in name] == ["load_batch=0"]
+        stored = table.newest(spark)
+        assert stored.select("client_id").distinct().count() == 40 and len(stored.inputFiles()) < 20
 
 
 def test_text_landing_stream_equals_batch_clean(spark, scratch):
