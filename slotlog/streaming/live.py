@@ -34,8 +34,8 @@ def live_captures_stream(spark: SparkSession, landing: str, **options) -> DataFr
 
 
 def clean_captures(captures: DataFrame, chunk_lines: int = normalize.DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Clean lines of live captures, each (client, capture time) cleaned on its own."""
-    raw = kept(live_raw_lines(captures.dropDuplicates(["client_id", "captured_at", "line_no"])))
+    """Clean lines of live captures, each (client, capture time) cleaned on its own; copies of a line count once."""
+    raw = kept(live_raw_lines(captures))
     return normalize.clean_lines(raw, chunk_lines, extra_key=("captured_at",))
 
 
