@@ -138,6 +138,13 @@ def test_a_batch_writes_no_folder_or_file_per_client(spark, scratch):
         assert stored.select("client_id").distinct().count() == 40 and len(stored.inputFiles()) < 20
 
 
+def test_stalled_slots_read_the_log_once(spark):
+    clean = live.clean_captures(_captures(spark, [2]))
+    clean = spark.createDataFrame(clean.collect(), clean.schema)
+    plan = live.stalled_slots(clean)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") <= 3  # the times take lines and chunks, and the capture times the rest
+
+
 def test_text_landing_stream_equals_batch_clean(spark, scratch):
     landing = os.path.join(scratch, "landing")
     texts = {
