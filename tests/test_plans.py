@@ -46,3 +46,14 @@ def test_cleaning_reads_and_shuffles_lines_once(spark, small_folder):
     assert final.count("log_lines.parquet") == 1
     assert "ReusedExchange" in final
     assert "hashpartitioning(client_id#" in final and "_chunk" in final
+
+
+@pytest.mark.parametrize(
+    "name", ["directory_scan"]
+)
+def test_copies_of_lines_meet_before_they_are_sorted(spark, small_folder, name):
+    plan = _plan(getattr(R, name)(spark, small_folder))
+    above, below = plan.split("Exchange hashpartitioning(client_id#", 1)
+    assert "Aggregate(key=[client_id#" in above
+    # Below the shuffle, a task would sort all lines that it reads, however many.
+    assert not [line for line in below.splitlines() if "Aggregate(key=" in line and "line_no#" in line]
