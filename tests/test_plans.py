@@ -49,7 +49,7 @@ def test_cleaning_reads_and_shuffles_lines_once(spark, small_folder):
 
 
 @pytest.mark.parametrize(
-    "name", ["directory_scan", "line_scan", "manifest_scan", "timestamp_parse"]
+    "name", ["directory_scan", "line_scan", "manifest_scan", "timestamp_parse", "tokenise_lines"]
 )
 def test_copies_of_lines_meet_before_they_are_sorted(spark, small_folder, name):
     plan = _plan(getattr(R, name)(spark, small_folder))
