@@ -1,6 +1,7 @@
 """Column expressions shared by the operators: dating, time parsing, tokens and value extraction."""
 
 from slotlog.functions.parsing import (
+    clock_seconds,
     epoch,
     TOKEN_COUNT,
     digits_as_double,
@@ -17,6 +18,7 @@ from slotlog.functions.parsing import (
 )
 
 __all__ = [
+    "clock_seconds",
     "epoch",
     "TOKEN_COUNT",
     "digits_as_double",

@@ -48,6 +48,15 @@ def test_cleaning_reads_and_shuffles_lines_once(spark, small_folder):
     assert "hashpartitioning(client_id#" in final and "_chunk" in final
 
 
+def test_cleaning_parses_times_once_and_compares_numbers(spark, small_folder):
+    plan = _plan(R.archive_clean_load(spark, small_folder))
+    # The rows and the summary of chunks both read the time from the shuffle.
+    above = [line for line in plan.splitlines() if "Window" in line or "Aggregate" in line or "SortMergeJoin" in line]
+    assert above and "timestampdiff" not in plan
+    for line in plan.splitlines():
+        assert "RLIKE" not in line or "FLOOR" in line, "times are parsed in the step that feeds the shuffle"
+
+
 @pytest.mark.parametrize(
     "name", ["directory_scan", "line_scan", "manifest_scan", "timestamp_parse", "tokenise_lines"]
 )
