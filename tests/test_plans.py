@@ -57,6 +57,15 @@ def test_cleaning_parses_times_once_and_compares_numbers(spark, small_folder):
         assert "RLIKE" not in line or "FLOOR" in line, "times are parsed in the step that feeds the shuffle"
 
 
+@pytest.mark.parametrize(
+    "name, table",
+    [("run_summary", "steps"), ("long_step_gaps", "steps"), ("step_time_quantiles_approx", "steps")],
+)
+def test_step_reports_store_no_other_lines(spark, small_folder, name, table):
+    files = [file for file in getattr(R, name)(spark, small_folder).inputFiles() if "file_machines" not in file]
+    assert files and all(f"/slotlog-{table}-" in file for file in files)
+
+
 @pytest.mark.parametrize(
     "name", ["directory_scan", "line_scan", "manifest_scan", "timestamp_parse", "tokenise_lines"]
 )
