@@ -59,7 +59,8 @@ def test_cleaning_parses_times_once_and_compares_numbers(spark, small_folder):
 
 @pytest.mark.parametrize(
     "name, table",
-    [("run_summary", "steps"), ("long_step_gaps", "steps"), ("step_time_quantiles_approx", "steps")],
+    [("run_summary", "steps"), ("long_step_gaps", "steps"), ("step_time_quantiles_approx", "steps"),
+     ("abandoned_runs", "steps-and-diagnostics")],
 )
 def test_step_reports_store_no_other_lines(spark, small_folder, name, table):
     files = [file for file in getattr(R, name)(spark, small_folder).inputFiles() if "file_machines" not in file]
