@@ -57,6 +57,10 @@ def test_cleaning_parses_times_once_and_compares_numbers(spark, small_folder):
         assert "RLIKE" not in line or "FLOOR" in line, "times are parsed in the step that feeds the shuffle"
 
 
+def test_utc_times_take_the_time_of_day_as_a_number(spark, small_folder):
+    assert "concat(1970-01-01" not in _plan(R.utc_line_times(spark, small_folder))
+
+
 @pytest.mark.parametrize(
     "name, table",
     [("run_summary", "steps"), ("long_step_gaps", "steps"), ("step_time_quantiles_approx", "steps"),
