@@ -138,6 +138,20 @@ def test_a_batch_writes_no_folder_or_file_per_client(spark, scratch):
         assert stored.select("client_id").distinct().count() == 40 and len(stored.inputFiles()) < 20
 
 
+def test_a_batch_is_fetched_once(spark, scratch):
+    fetched = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            fetched.add(len(part))
+            yield part
+
+    batch = _batch(spark, FILES)
+    rollups = [archive.CREDIT_TOTALS, archive.DAILY_TRAFFIC]
+    archive.ArchiveLoader(os.path.join(scratch, "out"), rollups)(batch.mapInPandas(counted, batch.schema), 0)
+    assert fetched.value == sum(map(len, FILES.values()))
+
+
 def test_stalled_slots_read_the_log_once(spark):
     clean = live.clean_captures(_captures(spark, [2]))
     clean = spark.createDataFrame(clean.collect(), clean.schema)
