@@ -2,7 +2,11 @@
 
 import pytest
 
+from slotlog.functions import file_date
+from slotlog.operators import normalize
 from slotlog.plans import reports as R
+from slotlog.sources.lines import kept
+from slotlog.sources.tables import read_log_tables
 
 
 def _plan(df):
@@ -48,6 +52,14 @@ def test_cleaning_reads_and_shuffles_lines_once(spark, small_folder):
     assert "hashpartitioning(client_id#" in final and "_chunk" in final
 
 
+def test_lines_without_a_manifest_are_read_and_shuffled_once_too(spark, small_folder):
+    lines = kept(read_log_tables(spark, small_folder).log_lines).withColumn("log_date", file_date("log_file_name"))
+    df = normalize.clean_lines(lines)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("log_lines.parquet") == 1 and "ReusedExchange" in final
+
+
 def test_cleaning_parses_times_once_and_compares_numbers(spark, small_folder):
     plan = _plan(R.archive_clean_load(spark, small_folder))
     # The rows and the summary of chunks both read the time from the shuffle.
